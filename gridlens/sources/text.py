@@ -3,12 +3,13 @@
 Each file has a header line (Date;Time;Global_active_power;...) and one
 reading per line.  The reader uses an explicit all-text schema (no
 inference pass) and applies the ingestion parsing rules, so '?' and
-empty fields become NULL and a bad date or time gives a NULL ``ts``.
+empty fields become NULL and a bad date or time gives a NULL ``ts``.  Meter files are plain text: fields
+are never quoted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +31,8 @@ def read_meter_csv(
 ) -> DataFrame:
     """Read meter text files into canonical readings.
 
-    ``meter_id`` is a number, or a Column computing it (for example from
-    the file name).  Output: meter_id, line_no (data lines from 1 in each
+    ``meter_id`` is a number, or a function from the file-path column to
+    the meter id (for files named by meter).  Output: meter_id, line_no (data lines from 1 in each
     file), ts and the seven measures as doubles.  A missing path, or files
     holding only a header, raise an error.
     """
@@ -39,12 +40,13 @@ def read_meter_csv(
         spark.read.schema(CSV_TEXT_SCHEMA)
         .option("header", True)
         .option("sep", sep)
+        .option("quote", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
     require_rows(raw, f"meter file {path}")
-    mid = meter_id if isinstance(meter_id, Column) else F.lit(int(meter_id))
-    numbered = number_lines(raw)
+    numbered = number_lines(raw, "_path")
+    mid = meter_id(F.col("_path")) if callable(meter_id) else F.lit(int(meter_id))
     return numbered.select(
         mid.cast("bigint").alias("meter_id"),
         "line_no",
@@ -53,9 +55,11 @@ def read_meter_csv(
     )
 
 
-def number_lines(df: DataFrame) -> DataFrame:
+def number_lines(df: DataFrame, file_col: str | None = None) -> DataFrame:
     """Add ``line_no`` (1 for the first row) within each input file.
 
+    With ``file_col``, the path of each row's file is kept in that column.
+
     A file may be split over several tasks and a task may read several
     small files.  A row id holds the task index in its high bits and the
     row's position within the task in its low bits, both in file order.
@@ -82,9 +86,12 @@ def number_lines(df: DataFrame) -> DataFrame:
     )
     pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     out = tagged.join(F.broadcast(pieces.select("_file", "_task", "_first", "_offset")), ["_file", "_task"])
-    return out.withColumn(
+    out = out.withColumn(
         "line_no", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    ).drop("_rid", "_task", "_pos", "_first", "_offset", "_file")
+    ).drop("_rid", "_task", "_pos", "_first", "_offset")
+    if file_col:
+        return out.withColumnRenamed("_file", file_col)
+    return out.drop("_file")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
