@@ -111,28 +111,31 @@ def key_hash(seed: int, *keys: str) -> str:
     return f"CAST(('0x' || substr(md5('{seed}:' || {parts}), 1, 8)) AS BIGINT)"
 
 
-# Model columns of every raw row (lenient cast).
-MODEL_COLUMNS = (
-    "SELECT file_id, line_no, "
-    + ", ".join(
-        f"{lenient(m)} AS {m}"
-        for m in ("global_active_power", "global_reactive_power", "global_intensity", "voltage")
+_MODEL_MEASURES = ("global_active_power", "global_reactive_power", "global_intensity", "voltage")
+
+
+def _model_columns(keys: str) -> str:
+    return (
+        f"SELECT {keys}, "
+        + ", ".join(f"{lenient(m)} AS {m}" for m in _MODEL_MEASURES)
+        + " FROM meter_readings"
     )
-    + " FROM meter_readings"
-)
 
-COMPLETE_ROWS = (
-    "SELECT * FROM ("
-    + MODEL_COLUMNS
-    + ") m WHERE "
-    + " AND ".join(
-        f"{c} IS NOT NULL AND NOT isnan({c})"
-        for c in ("global_active_power", "global_reactive_power", "global_intensity", "voltage")
+
+def _complete(rows: str) -> str:
+    return f"SELECT * FROM ({rows}) m WHERE " + " AND ".join(
+        f"{c} IS NOT NULL AND NOT isnan({c})" for c in _MODEL_MEASURES
     )
-)
 
-# One row per distinct line of the complete rows, with meter_id and u.
+
+# Model columns of every raw row (lenient cast), and the complete ones.
+MODEL_COLUMNS = _model_columns("file_id, line_no")
+COMPLETE_ROWS = _complete(MODEL_COLUMNS)
+
+# One row per distinct complete line, with meter_id and the hash u.
 MODEL_ROWS = (
     "SELECT c.*, " + key_hash(42, "c.file_id", "c.line_no") + " AS u FROM ("
-    "SELECT DISTINCT ON (file_id, line_no) * FROM (" + COMPLETE_ROWS + ") x) c"
+    "SELECT DISTINCT ON (file_id, line_no) * FROM ("
+    + _complete(_model_columns("file_id, line_no, meter_id"))
+    + ") x) c"
 )

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.operators import clean, metrics, models, regression, sampling
+from gridlens.plans import sql_text as _q
 from gridlens.session import stable_dir, work_dir
 from gridlens.sources import fs, sinks, tables
 
@@ -331,3 +332,91 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, col in S.PREDICTION_COLUMNS.items()
     ]
     return both.agg(F.array(*structs).alias("m")).select(F.inline("m"))
+
+
+# Reference SQL (DuckDB, tables as views).  The linear model is restated as
+# the solution of the normal equations, built from population covariances
+# and solved by Cramer's rule.
+def _det3(m):
+    return (
+        f"(({m[0][0]}) * (({m[1][1]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][1]})) "
+        f"- ({m[0][1]}) * (({m[1][0]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][0]})) "
+        f"+ ({m[0][2]}) * (({m[1][0]}) * ({m[2][1]}) - ({m[1][1]}) * ({m[2][0]})))"
+    )
+
+
+def _ols_sql(rows: str, by: str = "") -> str:
+    f = ["global_active_power", "global_reactive_power", "global_intensity"]
+    cov = [[f"c{min(i, j)}{max(i, j)}" for j in range(3)] for i in range(3)]
+    rhs = ["y0", "y1", "y2"]
+    det = _det3(cov)
+    coefs = []
+    for k in range(3):
+        m = [[rhs[i] if j == k else cov[i][j] for j in range(3)] for i in range(3)]
+        coefs.append(f"{_det3(m)} / {det}")
+    stats = ", ".join(
+        [f"covar_pop({f[i]}, {f[j]}) AS c{i}{j}" for i in range(3) for j in range(i, 3)]
+        + [f"covar_pop({f[i]}, voltage) AS y{i}" for i in range(3)]
+        + [f"avg({f[i]}) AS m{i}" for i in range(3)]
+    )
+    sel_by = f"{by}, " if by else ""
+    group = f" GROUP BY {by}" if by else ""
+    return (
+        f"WITH s AS (SELECT {sel_by}count(*) AS n_train, avg(voltage) AS my, {stats} FROM ({rows}) t{group}), "
+        f"c AS (SELECT {sel_by}n_train, my, m0, m1, m2, c00 * c11 * c22 AS scale, {det} AS det, "
+        f"{coefs[0]} AS b0, {coefs[1]} AS b1, {coefs[2]} AS b2 FROM s) "
+        f"SELECT {sel_by}n_train, det, scale, my - b0 * m0 - b1 * m1 - b2 * m2 AS intercept, b0, b1, b2 FROM c"
+    )
+
+
+_MODEL_ROWS = _q.MODEL_ROWS
+_TRAIN_ROWS = f"SELECT * FROM ({_MODEL_ROWS}) r WHERE u % 100 < 80"
+_TEST_ROWS = f"SELECT * FROM ({_MODEL_ROWS}) r WHERE u % 100 >= 80"
+_COEFS = _ols_sql(_TRAIN_ROWS)
+
+TRAIN_TEST_SPLIT_SQL = (
+    "SELECT file_id, line_no, u, CASE WHEN u % 100 < 80 THEN 'train' ELSE 'test' END AS split "
+    f"FROM ({_MODEL_ROWS}) r"
+)
+SAMPLE_ROWS_SQL = (
+    "SELECT file_id, line_no, u, global_active_power, global_reactive_power, global_intensity, voltage "
+    f"FROM ({_MODEL_ROWS}) r ORDER BY u, file_id, line_no LIMIT 500"
+)
+FEATURE_ASSEMBLY_SQL = (
+    "SELECT file_id, line_no, [global_active_power, global_reactive_power, global_intensity] AS features, "
+    f"voltage AS label FROM ({_MODEL_ROWS}) r"
+)
+LINEAR_FIT_SQL = (
+    f"WITH k AS ({_COEFS}) "
+    "SELECT 'intercept' AS term, intercept AS coefficient, n_train FROM k UNION ALL "
+    "SELECT 'global_active_power', b0, n_train FROM k UNION ALL "
+    "SELECT 'global_reactive_power', b1, n_train FROM k UNION ALL "
+    "SELECT 'global_intensity', b2, n_train FROM k"
+)
+_LINEAR_SCORED = (
+    f"SELECT t.file_id, t.line_no, t.meter_id, t.voltage, k.intercept + k.b0 * t.global_active_power "
+    f"+ k.b1 * t.global_reactive_power + k.b2 * t.global_intensity AS prediction "
+    f"FROM ({_TEST_ROWS}) t CROSS JOIN ({_COEFS}) k"
+)
+LINEAR_SCORE_SQL = f"SELECT file_id, line_no, voltage, prediction FROM ({_LINEAR_SCORED}) s"
+PREDICTION_COLUMNS_SQL = (
+    f"SELECT file_id, line_no, voltage AS actual_voltage, prediction AS predicted_voltage_lr "
+    f"FROM ({_LINEAR_SCORED}) s"
+)
+HOLDOUT_RMSE_SQL = f"SELECT sqrt(avg(pow(voltage - prediction, 2))) AS rmse, count(*) AS n FROM ({_LINEAR_SCORED}) s"
+HOLDOUT_MAE_SQL = f"SELECT avg(abs(voltage - prediction)) AS mae, count(*) AS n FROM ({_LINEAR_SCORED}) s"
+HOLDOUT_R2_SQL = (
+    "SELECT 1 - avg(pow(voltage - prediction, 2)) / nullif(var_pop(voltage), 0) AS r2, count(*) AS n "
+    f"FROM ({_LINEAR_SCORED}) s"
+)
+HOLDOUT_METRICS_PER_METER_SQL = (
+    "SELECT meter_id, count(*) AS n, sqrt(avg(pow(voltage - prediction, 2))) AS rmse, "
+    "avg(abs(voltage - prediction)) AS mae, "
+    "1 - avg(pow(voltage - prediction, 2)) / nullif(var_pop(voltage), 0) AS r2 "
+    f"FROM ({_LINEAR_SCORED}) s GROUP BY meter_id"
+)
+PER_METER_LINEAR_MODELS_SQL = (
+    "SELECT meter_id, intercept, b0 AS coef_active_power, b1 AS coef_reactive_power, "
+    f"b2 AS coef_intensity, n_train FROM ({_ols_sql(_TRAIN_ROWS, 'meter_id')}) k "
+    "WHERE n_train >= 4 AND scale > 0 AND det / scale > 1e-10"
+)

@@ -6,6 +6,7 @@ import pytest
 
 from gridlens.plans import readings as R
 from gridlens.plans import reports as P
+from gridlens.plans import training as Tr
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -41,3 +42,25 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, mid_dir, query, sql):
     assert_same_rows(query(spark, mid_dir), duck(mid_dir), sql)
+
+
+
+
+MODEL_CASES = [
+    (Tr.train_test_split, Tr.TRAIN_TEST_SPLIT_SQL, 1e-9),
+    (Tr.sample_rows, Tr.SAMPLE_ROWS_SQL, 1e-9),
+    (Tr.feature_assembly, Tr.FEATURE_ASSEMBLY_SQL, 1e-9),
+    (Tr.linear_fit, Tr.LINEAR_FIT_SQL, 1e-6),
+    (Tr.linear_score, Tr.LINEAR_SCORE_SQL, 1e-8),
+    (Tr.prediction_columns, Tr.PREDICTION_COLUMNS_SQL, 1e-8),
+    (Tr.holdout_rmse, Tr.HOLDOUT_RMSE_SQL, 1e-7),
+    (Tr.holdout_mae, Tr.HOLDOUT_MAE_SQL, 1e-7),
+    (Tr.holdout_r2, Tr.HOLDOUT_R2_SQL, 1e-7),
+    (Tr.holdout_metrics_per_meter, Tr.HOLDOUT_METRICS_PER_METER_SQL, 1e-6),
+    (Tr.per_meter_linear_models, Tr.PER_METER_LINEAR_MODELS_SQL, 1e-5),
+]
+
+
+@pytest.mark.parametrize("query,sql,rel", MODEL_CASES, ids=[q.__name__ for q, _, _ in MODEL_CASES])
+def test_model_queries_match_reference_sql(spark, mid_dir, query, sql, rel):
+    assert_same_rows(query(spark, mid_dir), duck(mid_dir), sql, rel)
