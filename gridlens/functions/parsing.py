@@ -13,49 +13,40 @@ from pyspark.sql import functions as F
 
 from gridlens.functions._cols import as_col
 
-# Characters stripped from both ends of a measure before parsing.
-BLANKS = " \t"
-
 # A decimal number as the lenient cast accepts it: optional sign, digits
-# with an optional '.' fraction (or a bare fraction), optional exponent.
-LENIENT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# with an optional '.' fraction (or a bare fraction), optional exponent;
+# or NaN / Infinity (with an optional sign) in any case.
+LENIENT_NUMBER = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?infinity))"
 # A decimal number as ingestion accepts it: optional '-', digits, and an
 # optional single '.' followed by fraction digits.
-STRICT_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+STRICT_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 # Date as meters write it: d/M/yyyy, day and month of one or two digits.
 DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # Time as meters write it: HH:mm:ss, two digits each, within a real day.
 TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
-def stripped(c) -> Column:
-    """The text with leading and trailing spaces and tabs removed."""
-    return F.trim(as_col(c), F.lit(BLANKS))
+def _padded(number: str) -> str:
+    return rf"^[ \t]*{number}[ \t]*$"
 
 
 def lenient_double(c) -> Column:
     """Text to double the forgiving way: numbers, NaN and Infinity parse.
 
-    'NaN' and 'Infinity' match in any case (Infinity with an optional sign).
-    Anything else, such as '?', '', '241,530' or '241.530 V', is NULL.
+    Spaces and tabs around the value are ignored; 'NaN' and 'Infinity'
+    match in any case (Infinity with an optional sign).  Anything else,
+    such as '?', '', '241,530' or '241.530 V', is NULL.  One anchored
+    regular expression admits exactly these forms and Spark's own cast
+    converts them, so each value is scanned once and cast once.
     """
-    s = stripped(c)
-    low = F.lower(s)
-    return (
-        F.when(s.rlike(LENIENT_NUMBER), s.try_cast("double"))
-        .when(low == "nan", F.lit(float("nan")))
-        .when(low.isin("infinity", "+infinity"), F.lit(float("inf")))
-        .when(low == "-infinity", F.lit(float("-inf")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    c = as_col(c)
+    return F.when(c.rlike(_padded(LENIENT_NUMBER)), c.try_cast("double"))
 
 
 def strict_double(c) -> Column:
     """Text to double for ingestion: plain decimals only; NaN is NULL too."""
-    s = stripped(c)
-    return F.when(s.rlike(STRICT_NUMBER), s.try_cast("double")).otherwise(
-        F.lit(None).cast("double")
-    )
+    c = as_col(c)
+    return F.when(c.rlike(_padded(STRICT_NUMBER)), c.try_cast("double"))
 
 
 def measure_is_bad(c) -> Column:
@@ -63,23 +54,28 @@ def measure_is_bad(c) -> Column:
 
     Missing means NULL, empty after stripping, or the outage marker '?'.
     """
-    s = stripped(c)
-    return (
-        as_col(c).isNotNull()
-        & (s != "")
-        & (s != "?")
-        & ~s.rlike(STRICT_NUMBER)
-    )
+    c = as_col(c)
+    return c.isNotNull() & ~c.rlike(r"^[ \t]*\??[ \t]*$") & ~c.rlike(_padded(STRICT_NUMBER))
+
+
+def _date_parts(c: Column):
+    day = F.substring_index(c, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(c, "/", 2), "/", -1).try_cast("int")
+    year = F.substring_index(c, "/", -1).try_cast("int")
+    return year, month, day
 
 
-def date_from_text(c, pattern: str = "d/M/yyyy") -> Column:
+def date_from_text(c) -> Column:
     """Calendar date from 'd/M/yyyy' text; NULL unless it is a real date.
 
     Surrounding white space is not allowed.  Zero-padded day and month
     ('03/07/2024') are accepted as well.
     """
     c = as_col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, pattern))
+    y, m, d = _date_parts(c)
+    return F.when(
+        c.rlike(DATE_TEXT), F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    )
 
 
 def time_is_valid(c) -> Column:
@@ -91,19 +87,23 @@ def reading_time(date_col, time_col) -> Column:
     """Wall-clock timestamp (timestamp_ntz) from date and time text.
 
     No time zone is applied, so readings inside a daylight-saving gap keep
-    their written time.  NULL when either part does not parse.
+    their written time.  NULL when either part does not parse, including
+    dates that do not exist such as 31/2.  The parts are cut out with
+    string functions and validated by ``try_make_timestamp_ntz`` in a
+    single call.
     """
-    d = date_from_text(date_col)
+    d = as_col(date_col)
     t = as_col(time_col)
+    y, m, day = _date_parts(d)
     return F.when(
-        d.isNotNull() & time_is_valid(t),
+        d.rlike(DATE_TEXT) & t.rlike(TIME_TEXT),
         F.try_make_timestamp_ntz(
-            F.year(d),
-            F.month(d),
-            F.dayofmonth(d),
-            F.substring(t, 1, 2).cast("int"),
-            F.substring(t, 4, 2).cast("int"),
-            F.substring(t, 7, 2).cast("decimal(8,6)"),
+            y,
+            m,
+            day,
+            F.substring(t, 1, 2).try_cast("int"),
+            F.substring(t, 4, 2).try_cast("int"),
+            F.substring(t, 7, 2).try_cast("int"),
         ),
     )
 
