@@ -17,6 +17,8 @@ from gridlens.functions._cols import as_col
 # with an optional '.' fraction (or a bare fraction), optional exponent;
 # or NaN / Infinity (with an optional sign) in any case.
 LENIENT_NUMBER = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?infinity))"
+# The same without NaN: a value that casts to a usable number.
+LENIENT_NOT_NAN = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:[+-]?infinity))"
 # A decimal number as ingestion accepts it: optional '-', digits, and an
 # optional single '.' followed by fraction digits.
 STRICT_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
@@ -43,6 +45,13 @@ def lenient_double(c) -> Column:
     return F.when(c.rlike(_padded(LENIENT_NUMBER)), c.try_cast("double"))
 
 
+def lenient_is_usable(c) -> Column:
+    """True when the lenient cast of the text gives a value that is neither
+    NULL nor NaN.  Testing the text directly lets a filter run before the
+    cast instead of casting twice."""
+    return F.coalesce(as_col(c).rlike(_padded(LENIENT_NOT_NAN)), F.lit(False))
+
+
 def strict_double(c) -> Column:
     """Text to double for ingestion: plain decimals only; NaN is NULL too."""
     c = as_col(c)

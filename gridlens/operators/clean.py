@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
-from gridlens.functions.parsing import lenient_double
+from gridlens.functions.parsing import lenient_double, lenient_is_usable
 
 
 def cast_measures(df: DataFrame, cols: Sequence[str] = S.MEASURES) -> DataFrame:
@@ -41,13 +41,35 @@ def select_model_columns(
 
 
 def is_complete(cols: Sequence[str] = S.MODEL_COLUMNS):
-    """Predicate: every listed column is present and not NaN."""
+    """Predicate: every listed double column is present and not NaN.
+
+    Each column is referenced once, so when the optimizer pushes the
+    filter below the projection computing the columns, each is computed
+    once more at most.
+    """
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+        cond = cond & ~F.isnan(F.coalesce(F.col(c), F.lit(float("nan"))))
     return cond
 
 
+def complete_model_columns(
+    df: DataFrame,
+    features: Sequence[str] = S.FEATURES,
+    label: str = S.LABEL,
+    keys: Sequence[str] = S.LINE_KEYS,
+) -> DataFrame:
+    """``select_model_columns`` restricted to complete rows.
+
+    Completeness is tested on the text (one regular expression per
+    column) before the cast, so each value is cast once.
+    """
+    usable = F.lit(True)
+    for c in (*features, label):
+        usable = usable & lenient_is_usable(c)
+    return select_model_columns(df.filter(usable), features, label, keys)
+
+
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = S.MODEL_COLUMNS) -> DataFrame:
     """Drop rows in which any listed column is NULL or NaN.
 
@@ -99,8 +121,7 @@ def row_count(df: DataFrame, complete_cols: Sequence[str] = S.MODEL_COLUMNS) ->
     """
     complete = F.lit(True)
     for c in complete_cols:
-        v = lenient_double(c)
-        complete = complete & v.isNotNull() & ~F.isnan(v)
+        complete = complete & lenient_is_usable(c)
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(complete).alias("n_complete"),

@@ -62,10 +62,15 @@ def with_day(df: DataFrame) -> DataFrame:
 
 def write_by_day(df: DataFrame, path: str) -> None:
     """Write rows partitioned by the day of ``ts``, replacing only the days
-    present in ``df`` (dynamic partition overwrite); other days stay."""
+    present in ``df`` (dynamic partition overwrite); other days stay.
+
+    Rows are range-partitioned on (date, meter_id, ts) first, so each task
+    writes a contiguous run of days: about one file per day, and a day too
+    large for one task is split between neighbouring tasks.
+    """
     (
         with_day(df)
-        .repartition("date", "meter_id")
+        .repartitionByRange("date", "meter_id", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -88,21 +93,20 @@ def upsert_by_day(spark: SparkSession, batch: DataFrame, path: str) -> int:
     merged days are checkpointed to the shared checkpoint folder before
     the overwrite, so the write never reads the files it replaces, and a
     rerun of the same batch leaves the table unchanged.  Returns the
-    number of days rewritten.
+    number of days rewritten, or -1 when the table was created.
     """
     from gridlens.session import checkpoint_root
 
+    if not fs.exists(spark, path):
+        write_by_day(merge_current(batch), path)
+        return -1
     checkpoint_root(spark)
     # The distinct days of a batch are bounded by the calendar, not by
     # the data volume, so collecting them is safe.
     days = [r[0] for r in batch.select(F.col("ts").cast("date")).distinct().collect()]
     if not days:
         return 0
-    if fs.exists(spark, path):
-        existing = read_by_day(spark, path).filter(F.col("date").isin(days)).drop("date")
-        merged = merge_current(existing, batch)
-    else:
-        merged = merge_current(batch)
-    merged = merged.checkpoint(eager=True)
+    existing = read_by_day(spark, path).filter(F.col("date").isin(days)).drop("date")
+    merged = merge_current(existing, batch).checkpoint(eager=True)
     write_by_day(merged, path)
     return len(days)

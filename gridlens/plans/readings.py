@@ -25,7 +25,7 @@ def model_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model columns of rows whose features and label are all usable."""
-    return clean.drop_incomplete(model_columns(spark, tables_dir))
+    return clean.complete_model_columns(tables.read_raw_readings(spark, tables_dir))
 
 
 def missing_fill_zero(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,11 +36,26 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
+def model_partitions(spark: SparkSession) -> int:
+    """Partition count for model rows: at least one per core, and at least
+    the configured shuffle partitions, so large inputs stay in bounded
+    pieces and small inputs still train on every core."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def model_rows(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """One row per distinct complete line: keys, meter_id, the four model
-    columns (lenient cast), ``u`` and ``split`` ('train' or 'test')."""
-    cols = clean.select_model_columns(raw, keys=(*S.LINE_KEYS, "meter_id"))
-    rows = clean.distinct_lines(clean.drop_incomplete(cols))
+    columns (lenient cast), ``u`` and ``split`` ('train' or 'test').
+
+    The lines are hash-partitioned on their key into a fixed number of
+    partitions; the de-duplication reuses that partitioning (one shuffle),
+    and because the count is explicit, adaptive execution does not merge
+    small inputs into a single partition that would train on one core.
+    """
+    complete = clean.complete_model_columns(raw, keys=(*S.LINE_KEYS, "meter_id"))
+    parts = model_partitions(raw.sparkSession)
+    rows = clean.distinct_lines(complete.repartition(parts, *S.LINE_KEYS))
     return sampling.keyed_split(rows, (0.8, 0.2), seed)
 
 
@@ -140,8 +155,9 @@ def run_metrics(spark: SparkSession, run: str) -> DataFrame:
 
 
 def model_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the training job into a fresh model folder; return its metrics."""
-    root = work_dir(spark, "models")
+    """Run the training job into this session's model folder for these
+    tables (the run prediction then uses); return its metrics."""
+    root = _model_root(spark, tables_dir)
     result = train_job(spark, tables.table_path(tables_dir, "meter_readings"), root)
     return run_metrics(spark, result.run)
 
@@ -197,23 +213,33 @@ def reference_bernoulli_sample(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def fit_linear(rows: DataFrame):
-    """The linear model fitted on the training split of ``rows``."""
-    train = models.assemble_features(_train(rows)).select("features", S.LABEL)
-    return models.linear_regression().fit(train)
+    """The linear model fitted on the training split of ``rows``, and the
+    number of training rows.  The assembled training rows are persisted
+    for the fit's passes and released afterwards."""
+    train = (
+        models.assemble_features(_train(rows))
+        .select("features", S.LABEL)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        n_train = train.count()
+        model = models.linear_regression().fit(train)
+    finally:
+        train.unpersist()
+    return model, n_train
 
 
 def linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and coefficients of the linear model, with n_train."""
     rows = _rows(spark, tables_dir)
-    model = fit_linear(rows)
-    n_train = int(model.summary.numInstances)
+    model, n_train = fit_linear(rows)
     terms = [(t, c, n_train) for t, c in models.linear_terms(model)]
     return spark.createDataFrame(terms, "term string, coefficient double, n_train bigint")
 
 
 def _linear_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _rows(spark, tables_dir)
-    model = fit_linear(rows)
+    model, _ = fit_linear(rows)
     return models.score(_test(rows), model)
 
 

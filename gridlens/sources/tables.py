@@ -20,7 +20,39 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw reading records, every measure still text."""
-    return spark.read.schema(S.RAW_READINGS).parquet(table_path(tables_dir, "meter_readings"))
+    raw = spark.read.schema(S.RAW_READINGS).parquet(table_path(tables_dir, "meter_readings"))
+    return spread_small_input(raw)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small file input over every core before CPU-heavy parsing.
+
+    A Parquet row group is never split between tasks, so an input of a
+    few files with one row group each is scanned by a few tasks however
+    many cores there are.  When the input has fewer files than cores and is
+    smaller than one split per core, its rows are hash-spread over the cores
+    by line key (a shuffle of a small input; unlike a round-robin spread it
+    needs no sort, and copies of a line stay together).  Larger inputs already give
+    every core its own splits and are returned unchanged, without any
+    file-system calls beyond the listing Spark made anyway.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= cores:
+        return df
+    jvm = spark.sparkContext._jvm
+    split = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    )
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    if total >= cores * split:
+        return df
+    return df.repartition(cores, *S.LINE_KEYS)
 
 
 def read_meter_files(spark: SparkSession, tables_dir: str) -> DataFrame:
