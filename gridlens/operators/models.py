@@ -1,8 +1,8 @@
 """Voltage models: features, estimators, scoring and a run store.
 
-The three regressors are MLlib estimators with the parameters of the
-original jobs made explicit, including fixed seeds so tree models are
-reproducible for a given partitioning.  Scoring chains the fitted models
+The three regressors are MLlib estimators with every parameter made
+explicit, including fixed seeds so tree models are reproducible for a
+given partitioning.  Scoring chains the fitted models
 in one ``PipelineModel`` whose stages write different prediction
 columns, so one pass yields every model's prediction beside the actual
 value, without joins and without a Python worker.
@@ -182,9 +182,9 @@ def prediction_columns(
 def join_predictions(frames: Sequence[DataFrame], on: str = "actual_voltage") -> DataFrame:
     """Inner-join per-model prediction tables on a shared column.
 
-    This is the value join of the original prediction job: when ``on`` is
-    not unique, a value seen k times in each table yields k³ rows.  Prefer
-    ``score_all``, which keeps one row per reading.
+    This is a join on values: when ``on`` is not unique, a value seen k
+    times in each table yields k³ rows and pairs predictions of different
+    readings.  Prefer ``score_all``, which keeps one row per reading.
     """
     out = frames[0]
     for f in frames[1:]:

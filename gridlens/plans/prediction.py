@@ -109,8 +109,8 @@ def full_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def reference_prediction_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original prediction table: a Bernoulli sample of about 500 rows,
+def value_joined_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value-joined prediction table: a Bernoulli sample of about 500 rows,
     each model's (actual, predicted) pairs inner-joined on the actual
     voltage value, written as one CSV file and read back.
 
@@ -125,7 +125,7 @@ def reference_prediction_output(spark: SparkSession, tables_dir: str) -> DataFra
         for col in S.PREDICTION_COLUMNS.values()
     ]
     joined = models.join_predictions(frames, "actual_voltage")
-    path = f"{work_dir(spark, 'reference-predictions')}/voltage_predictions.csv"
+    path = f"{work_dir(spark, 'value-joined-predictions')}/voltage_predictions.csv"
     sinks.write_single_csv(joined, path, ["actual_voltage"] + list(S.PREDICTION_COLUMNS.values()))
     schema = T.StructType(
         [T.StructField("actual_voltage", T.DoubleType())]

@@ -200,13 +200,13 @@ def sample_rows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame
     return sampling.keyed_sample(rows, n, SEED).select(*S.LINE_KEYS, "u", *S.MODEL_COLUMNS)
 
 
-def reference_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def random_split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """randomSplit([0.8, 0.2], seed 42) of the distinct complete lines."""
     rows = _rows(spark, tables_dir).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
     return sampling.random_split(rows, (0.8, 0.2), SEED)
 
 
-def reference_bernoulli_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bernoulli_sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct complete line kept with probability min(1, 500/count)."""
     rows = _rows(spark, tables_dir).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
     return sampling.bernoulli_sample(rows, 500, SEED)
