@@ -28,6 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach"
+            )
         configured = tempfile.mkdtemp(prefix="gridlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -6,6 +6,7 @@ import pytest
 
 from gridlens.plans import readings as R
 from gridlens.plans import reports as P
+from gridlens.plans import supply as Su
 from gridlens.plans import training as Tr
 from tests.compare import assert_same_rows, duck
 
@@ -64,3 +65,17 @@ MODEL_CASES = [
 @pytest.mark.parametrize("query,sql,rel", MODEL_CASES, ids=[q.__name__ for q, _, _ in MODEL_CASES])
 def test_model_queries_match_reference_sql(spark, mid_dir, query, sql, rel):
     assert_same_rows(query(spark, mid_dir), duck(mid_dir), sql, rel)
+
+
+
+
+SUPPLY_CASES = [
+    (Su.voltage_excursions_by_day, Su.VOLTAGE_EXCURSIONS_BY_DAY_SQL),
+    (Su.daily_energy_per_meter, Su.DAILY_ENERGY_PER_METER_SQL),
+    (Su.delivery_delays_by_meter, Su.DELIVERY_DELAYS_BY_METER_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SUPPLY_CASES, ids=[q.__name__ for q, _ in SUPPLY_CASES])
+def test_supply_queries_match_reference_sql(spark, mid_dir, query, sql):
+    assert_same_rows(query(spark, mid_dir), duck(mid_dir), sql, 1e-9)
