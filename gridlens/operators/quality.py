@@ -15,10 +15,10 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     (meter_id, ts) conflicts when its rows hold at least two different
     measure tuples, NULL counting as equal only to NULL.
 
-    The rows are shuffled once, by (meter_id, ts): a window over that key
+    All rows are shuffled once, by (meter_id, ts): a window over that key
     compares the smallest and largest measure tuple, which differ exactly
-    when there are two versions, and the few conflicting keys are then
-    counted in an aggregate that reuses the same partitioning.
+    when there are two versions.  Only the rows of such keys, a small
+    fraction, go on to the exact distinct counts.
     """
     tup = F.struct(*S.MEASURES)
     w = Window.partitionBy(*S.READING_KEYS)

@@ -27,7 +27,6 @@ def read_meter_csv(
     path: str,
     meter_id,
     sep: str = ";",
-    date_format: str = "d/M/yyyy",
 ) -> DataFrame:
     """Read meter text files into canonical readings.
 
