@@ -83,7 +83,7 @@ def read_by_day(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import types as T
 
     day_schema = T.StructType([T.StructField("date", T.DateType())] + S.CURRENT_READINGS.fields)
-    return spark.read.schema(day_schema).parquet(path)
+    return spark.read.schema(day_schema).parquet(path).select(*day_schema.fieldNames())
 
 
 def upsert_by_day(spark: SparkSession, batch: DataFrame, path: str) -> int:
