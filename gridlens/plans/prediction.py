@@ -54,7 +54,7 @@ def predict_job(
     Fails when the input is missing or empty, or when no completed run
     exists.  Returns the written table, read back.
     """
-    raw = spark.read.schema(S.RAW_READINGS).parquet(readings_path)
+    raw = tables.read_raw(spark, readings_path)
     tables.require_rows(raw, readings_path)
     store = models.ModelStore(spark, model_root)
     loaded = store.load(run)

@@ -51,9 +51,7 @@ def ingest_job(
     Reads the raw records with an explicit all-text schema and writes both
     tables as Parquet.  Returns the two written tables, read back.
     """
-    from gridlens.schema import RAW_READINGS
-
-    raw = spark.read.schema(RAW_READINGS).parquet(readings_path)
+    raw = tables.read_raw(spark, readings_path)
     tables.require_rows(raw, readings_path)
     ingest.ingest_readings(raw).write.mode("overwrite").parquet(readings_out)
     ingest.quarantine_lines(raw).write.mode("overwrite").parquet(quarantine_out)

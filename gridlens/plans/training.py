@@ -36,26 +36,17 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
-def model_partitions(spark: SparkSession) -> int:
-    """Partition count for model rows: at least one per core, and at least
-    the configured shuffle partitions, so large inputs stay in bounded
-    pieces and small inputs still train on every core."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
-
-
 def model_rows(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """One row per distinct complete line: keys, meter_id, the four model
     columns (lenient cast), ``u`` and ``split`` ('train' or 'test').
 
-    The lines are hash-partitioned on their key into a fixed number of
-    partitions; the de-duplication reuses that partitioning (one shuffle),
-    and because the count is explicit, adaptive execution does not merge
-    small inputs into a single partition that would train on one core.
+    The de-duplication shuffles on the line key.  A small input that was
+    spread over the cores by line key (``tables.read_raw``) is already
+    partitioned that way, so it keeps one partition per core for training
+    and needs no second shuffle.
     """
     complete = clean.complete_model_columns(raw, keys=(*S.LINE_KEYS, "meter_id"))
-    parts = model_partitions(raw.sparkSession)
-    rows = clean.distinct_lines(complete.repartition(parts, *S.LINE_KEYS))
+    rows = clean.distinct_lines(complete)
     return sampling.keyed_split(rows, (0.8, 0.2), seed)
 
 
@@ -89,7 +80,7 @@ def train_job(
     metrics text file ``<model_root>/model_results.txt`` is overwritten
     last.  Fails when the input is missing or has no complete rows.
     """
-    raw = spark.read.schema(S.RAW_READINGS).parquet(readings_path)
+    raw = tables.read_raw(spark, readings_path)
     tables.require_rows(raw, readings_path)
     rows = model_rows(raw, seed)
     train = (

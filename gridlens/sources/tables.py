@@ -19,9 +19,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw reading records, every measure still text."""
-    raw = spark.read.schema(S.RAW_READINGS).parquet(table_path(tables_dir, "meter_readings"))
-    return spread_small_input(raw)
+    """Raw reading records of a tables folder, every measure still text."""
+    return read_raw(spark, table_path(tables_dir, "meter_readings"))
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Raw reading records at ``path`` (Parquet), every measure still text."""
+    return spread_small_input(spark.read.schema(S.RAW_READINGS).parquet(path))
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
