@@ -64,13 +64,14 @@ def write_by_day(df: DataFrame, path: str) -> None:
     """Write rows partitioned by the day of ``ts``, replacing only the days
     present in ``df`` (dynamic partition overwrite); other days stay.
 
-    Rows are range-partitioned on (date, meter_id, ts) first, so each task
-    writes a contiguous run of days: about one file per day, and a day too
-    large for one task is split between neighbouring tasks.
+    Rows are rebalanced by day first: adaptive execution hashes them by
+    date, merges small days into one task and splits a day too large for
+    one task, so the write makes few files per day without a sampling pass
+    over the input.
     """
     (
         with_day(df)
-        .repartitionByRange("date", "meter_id", "ts")
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
