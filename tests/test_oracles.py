@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from gridlens.plans import analytics as A
 from gridlens.plans import readings as R
 from gridlens.plans import reports as P
 from gridlens.plans import supply as Su
@@ -37,6 +38,9 @@ CASES = [
     (P.current_voltage_by_day, P.CURRENT_VOLTAGE_BY_DAY_SQL),
     (P.current_power_by_hour_of_day, P.CURRENT_POWER_BY_HOUR_OF_DAY_SQL),
     (P.power_by_hour_per_area, P.POWER_BY_HOUR_PER_AREA_SQL),
+    (A.analytics_refresh, A.ANALYTICS_REFRESH_SQL),
+    (A.report_csv_write, A.REPORT_CSV_WRITE_SQL),
+    (A.single_csv_report_write, A.SINGLE_CSV_REPORT_WRITE_SQL),
 ]
 
 
