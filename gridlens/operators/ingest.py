@@ -79,3 +79,39 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
         rejection_reason().alias("reason"),
     ).filter(F.col("reason").isNotNull())
     return distinct_lines(flagged)
+
+
+def classify_lines(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw line with both outcomes of validation: the
+    parsed reading (``ts`` NULL when the date or time does not parse) and
+    the first rejection reason (NULL when the line has no problem).
+
+    Ingestion keeps the rows with a ``ts``; the quarantine keeps the rows
+    with a reason.  Classifying once lets a job write both from one scan
+    and one shuffle.
+    """
+    lines = raw.select(
+        "file_id",
+        "line_no",
+        "meter_id",
+        "date_text",
+        "time_text",
+        reading_time("date_text", "time_text").alias("ts"),
+        *[strict_double(m).alias(m) for m in S.MEASURES],
+        rejection_reason().alias("reason"),
+    )
+    return distinct_lines(lines)
+
+
+def readings_of(lines: DataFrame) -> DataFrame:
+    """The ingested readings of classified lines."""
+    return lines.filter(F.col("ts").isNotNull()).select(
+        "file_id", "line_no", "meter_id", "ts", *S.MEASURES
+    )
+
+
+def quarantine_of(lines: DataFrame) -> DataFrame:
+    """The quarantined lines of classified lines."""
+    return lines.filter(F.col("reason").isNotNull()).select(
+        "file_id", "line_no", "meter_id", "date_text", "time_text", "reason"
+    )

@@ -48,13 +48,21 @@ def ingest_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse raw records into a readings table and a quarantine table.
 
-    Reads the raw records with an explicit all-text schema and writes both
-    tables as Parquet.  Returns the two written tables, read back.
+    Reads the raw records with an explicit all-text schema, classifies and
+    de-duplicates every line once, and writes both tables as Parquet from
+    that one pass (kept in memory or on local disk between the two writes
+    and released afterwards).  Returns the two written tables, read back.
     """
+    from pyspark import StorageLevel
+
     raw = tables.read_raw(spark, readings_path)
     tables.require_rows(raw, readings_path)
-    ingest.ingest_readings(raw).write.mode("overwrite").parquet(readings_out)
-    ingest.quarantine_lines(raw).write.mode("overwrite").parquet(quarantine_out)
+    lines = ingest.classify_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest.readings_of(lines).write.mode("overwrite").parquet(readings_out)
+        ingest.quarantine_of(lines).write.mode("overwrite").parquet(quarantine_out)
+    finally:
+        lines.unpersist()
     return spark.read.parquet(readings_out), spark.read.parquet(quarantine_out)
 
 
