@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
@@ -15,27 +15,39 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     (meter_id, ts) conflicts when its rows hold at least two different
     measure tuples, NULL counting as equal only to NULL.
 
-    All rows are shuffled once, by (meter_id, ts): a window over that key
-    compares the smallest and largest measure tuple, which differ exactly
-    when there are two versions.  Only the rows of such keys, a small
-    fraction, go on to the exact distinct counts.
+    Only aggregates are used, so a reading delivered in very many files
+    never lands whole in one task: one GROUPING SETS aggregate counts the
+    rows per (reading, version) and per (reading, file), combining
+    repeated deliveries map-side; a second partial aggregate per reading
+    then counts its versions and files.
     """
-    tup = F.struct(*S.MEASURES)
-    w = Window.partitionBy(*S.READING_KEYS)
-    flagged = readings.select(
+    keyed = readings.select(
+        "meter_id", "ts", F.struct(*S.MEASURES).alias("tup"), "file_id", "voltage"
+    )
+    parts = keyed.groupingSets(
+        [["meter_id", "ts", "tup"], ["meter_id", "ts", "file_id"]],
         "meter_id",
         "ts",
+        "tup",
         "file_id",
-        "voltage",
-        tup.alias("tup"),
-        (F.min(tup).over(w) != F.max(tup).over(w)).alias("conflict"),
-    ).filter("conflict")
-    return flagged.groupBy(*S.READING_KEYS).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("tup").alias("n_versions"),
-        F.countDistinct("file_id").alias("n_files"),
-        F.min("voltage").alias("min_voltage"),
-        F.max("voltage").alias("max_voltage"),
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("voltage").alias("vmin"),
+        F.max("voltage").alias("vmax"),
+    )
+    # grouping_id bits follow (meter_id, ts, tup, file_id): 1 when file_id
+    # is rolled up (a version row), 2 when tup is rolled up (a file row).
+    version = F.col("gid") == 1
+    per_key = parts.groupBy(*S.READING_KEYS).agg(
+        F.sum(F.when(version, F.col("n"))).alias("n_rows"),
+        F.count_if(version).alias("n_versions"),
+        F.count_if(F.col("gid") == 2).alias("n_files"),
+        F.min(F.when(version, F.col("vmin"))).alias("min_voltage"),
+        F.max(F.when(version, F.col("vmax"))).alias("max_voltage"),
+    )
+    return per_key.filter(F.col("n_versions") > 1).select(
+        "meter_id", "ts", "n_rows", "n_versions", "n_files", "min_voltage", "max_voltage"
     )
 
 
