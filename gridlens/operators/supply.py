@@ -75,7 +75,9 @@ def delivery_delays(files: DataFrame, late_after_hours: float = LATE_AFTER_HOURS
     The block a file covers starts at the hour in its name
     (m<meter>_<yyyymmddhh>...).  A resend is a later file with the same
     name; an original is the first file of a name that is not a correction.
-    Delays are hours from the block start (UTC) to arrival.
+    Delays are hours from the block start (UTC) to arrival.  Both steps are
+    partial aggregates (per name, then per meter), so a name sent very
+    many times is combined map-side.
     """
     stamp = F.regexp_extract("file_name", r"^m[0-9]+_([0-9]{10})", 1)
     start = F.try_make_timestamp(
@@ -87,19 +89,17 @@ def delivery_delays(files: DataFrame, late_after_hours: float = LATE_AFTER_HOURS
         F.lit(0),
         F.lit("UTC"),
     )
-    w = Window.partitionBy("file_name").orderBy("received_at", "file_id")
-    delay = (F.unix_micros("received_at") - F.unix_micros(start)) / 3.6e9
-    marked = files.select(
-        "meter_id",
-        F.col("file_name").endswith(CORRECTION_SUFFIX).alias("is_correction"),
-        (F.row_number().over(w) > 1).alias("is_resend"),
-        delay.alias("delay_hours"),
+    per_name = files.groupBy("meter_id", "file_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.col("received_at")).alias("first_received"),
     )
-    original = ~F.col("is_correction") & ~F.col("is_resend")
-    return marked.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.count_if("is_correction").alias("n_corrections"),
-        F.count_if("is_resend").alias("n_resends"),
-        F.count_if(original & (F.col("delay_hours") > late_after_hours)).alias("n_late"),
-        F.max(F.when(original, F.col("delay_hours"))).alias("max_delay_hours"),
+    is_correction = F.col("file_name").endswith(CORRECTION_SUFFIX)
+    delay = (F.unix_micros("first_received") - F.unix_micros(start)) / 3.6e9
+    original_delay = F.when(~is_correction, delay)
+    return per_name.groupBy("meter_id").agg(
+        F.sum("n").alias("n_files"),
+        F.sum(F.when(is_correction, F.col("n")).otherwise(0)).alias("n_corrections"),
+        F.sum(F.col("n") - 1).alias("n_resends"),
+        F.count_if(original_delay > late_after_hours).alias("n_late"),
+        F.max(original_delay).alias("max_delay_hours"),
     )
