@@ -68,3 +68,17 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "voltage" in read and "date_text" in read and "time_text" in read
     for unused in ("global_active_power", "sub_metering_1", "global_intensity"):
         assert unused not in read
+
+
+def test_spread_only_for_small_inputs(spark, scratch, small_dir):
+    spread = tables.read_raw_readings(spark, small_dir)
+    assert "Exchange" in spread._jdf.queryExecution().executedPlan().toString()
+    many = f"{scratch}/many"
+    lines = [(1, 2 + i, 7) + SIX_LINES[i % 6][3:] for i in range(200)]
+    raw(spark, lines).repartition(spark.sparkContext.defaultParallelism + 1).write.parquet(many)
+    assert len([n for n in os.listdir(many) if n.endswith(".parquet")]) > spark.sparkContext.defaultParallelism
+    kept = tables.read_raw(spark, many)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    one_file = spark.read.schema(S.RAW_READINGS).parquet(tables.table_path(small_dir, "meter_readings"))
+    capped = tables.spread_small_input(one_file, max_bytes=1)
+    assert "Exchange" not in capped._jdf.queryExecution().executedPlan().toString()
