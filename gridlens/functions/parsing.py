@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions._cols import as_col
 
+# Patterns end with \z, the very end of the text: $ would also accept a final line break.
 # A decimal number as the lenient cast accepts it: optional sign, digits
 # with an optional '.' fraction (or a bare fraction), optional exponent;
 # or NaN / Infinity (with an optional sign) in any case.
@@ -23,13 +24,13 @@ LENIENT_NOT_NAN = r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:[+-
 # optional single '.' followed by fraction digits.
 STRICT_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 # Date as meters write it: d/M/yyyy, day and month of one or two digits.
-DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Time as meters write it: HH:mm:ss, two digits each, within a real day.
-TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _padded(number: str) -> str:
-    return rf"^[ \t]*{number}[ \t]*$"
+    return rf"^[ \t]*{number}[ \t]*\z"
 
 
 def lenient_double(c) -> Column:
@@ -64,7 +65,7 @@ def measure_is_bad(c) -> Column:
     Missing means NULL, empty after stripping, or the outage marker '?'.
     """
     c = as_col(c)
-    return c.isNotNull() & ~c.rlike(r"^[ \t]*\??[ \t]*$") & ~c.rlike(_padded(STRICT_NUMBER))
+    return c.isNotNull() & ~c.rlike(r"^[ \t]*\??[ \t]*\z") & ~c.rlike(_padded(STRICT_NUMBER))
 
 
 def _date_parts(c: Column):

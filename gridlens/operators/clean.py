@@ -114,6 +114,24 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
+def first_lines(
+    df: DataFrame, n: int, order_by: Sequence[str], keys: Sequence[str] = S.LINE_KEYS
+) -> DataFrame:
+    """The first ``n`` distinct lines in an order that includes the line's keys.
+
+    Copies of a line stand together in that order, so a top-n somewhat
+    larger than ``n`` usually holds enough distinct lines.  If copies fill
+    it, it is widened until it does; the table itself is never shuffled.
+    """
+    width = 2 * n
+    while True:
+        top = df.orderBy(*order_by).limit(width)
+        found = top.agg(F.count("*").alias("rows"), F.count_distinct(F.struct(*keys)).alias("lines")).first()
+        if found["lines"] >= n or found["rows"] < width:
+            return distinct_lines(top, keys).orderBy(*order_by).limit(n)
+        width *= 4
+
+
 def row_count(df: DataFrame, complete_cols: Sequence[str] = S.MODEL_COLUMNS) -> DataFrame:
     """One row: all rows, and the rows complete enough for modelling.
 

@@ -12,11 +12,14 @@ any order, or the same batch twice, gives the same table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens import schema as S
-from gridlens.sources import fs
+from gridlens.sources.days import DayTable
 
 _WINNER_ORDER = ("received_at", "file_id", "line_no")
 
@@ -80,34 +83,34 @@ def write_by_day(df: DataFrame, path: str) -> None:
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    """Read a day-partitioned current-readings table."""
-    from pyspark.sql import types as T
-
+    """Read a table of current readings that ``write_by_day`` wrote."""
     day_schema = T.StructType([T.StructField("date", T.DateType())] + S.CURRENT_READINGS.fields)
     return spark.read.schema(day_schema).parquet(path).select(*day_schema.fieldNames())
 
 
-def upsert_by_day(spark: SparkSession, batch: DataFrame, path: str) -> int:
-    """Upsert current readings into a day-partitioned table at ``path``.
+def current_table(spark: SparkSession, path: str) -> DayTable:
+    """The lasting table of current readings at ``path``."""
+    return DayTable(spark, path, S.CURRENT_READINGS)
+
+
+def upsert_by_day(spark: SparkSession, batch: DataFrame, path: str) -> list[dt.date]:
+    """Merge current readings into the lasting table at ``path``; return the days touched.
 
-    Only the days the batch touches are read, merged and rewritten.  The
-    merged days are checkpointed to the shared checkpoint folder before
-    the overwrite, so the write never reads the files it replaces, and a
-    rerun of the same batch leaves the table unchanged.  Returns the
-    number of days rewritten, or -1 when the table was created.
+    ``batch`` has one row per reading.  Only the days that it touches are
+    read, merged and written.  They replace the old ones in one step, so a
+    job that stops part way changes nothing, and a rerun of the same batch
+    leaves the same table.
     """
-    from gridlens.session import checkpoint_root
-
-    if not fs.exists(spark, path):
-        write_by_day(merge_current(batch), path)
-        return -1
-    checkpoint_root(spark)
-    # The distinct days of a batch are bounded by the calendar, not by
-    # the data volume, so collecting them is safe.
-    days = [r[0] for r in batch.select(F.col("ts").cast("date")).distinct().collect()]
-    if not days:
-        return 0
-    existing = read_by_day(spark, path).filter(F.col("date").isin(days)).drop("date")
-    merged = merge_current(existing, batch).checkpoint(eager=True)
-    write_by_day(merged, path)
-    return len(days)
+    table = current_table(spark, path)
+    batch = batch.persist()
+    try:
+        # One row per calendar day.
+        days = [r[0] for r in batch.select(F.col("ts").cast("date")).distinct().collect()]
+        if days:
+            known = table.folders()
+            existing = [d for d in days if str(d) in known]
+            merged = merge_current(table.read(existing).drop("date"), batch) if existing else batch
+            table.replace(with_day(merged), days)
+    finally:
+        batch.unpersist()
+    return days

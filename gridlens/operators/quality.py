@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
+from gridlens.functions.parsing import reading_time
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
@@ -64,10 +65,8 @@ def file_delivery_audit(files: DataFrame, raw: DataFrame, meters: DataFrame) ->
     are then partial aggregates, so a very large file never lands whole in
     one task before it is summed.
     """
-    from gridlens.operators.ingest import rejection_reason
-
-    reason = rejection_reason()
-    rejected = F.coalesce(reason.isin("header", "bad_date", "bad_time"), F.lit(False))
+    # Exactly the lines without a valid date and time are rejected; no measure is read.
+    rejected = reading_time("date_text", "time_text").isNull()
     lines = raw.groupBy("file_id", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(rejected.cast("int")).alias("rejected"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlens import schema as S
 from gridlens.functions.hashing import key_hash
+from gridlens.operators.clean import first_lines
 
 TRAIN, TEST = "train", "test"
 
@@ -47,12 +48,12 @@ def keyed_split(
 def keyed_sample(
     df: DataFrame, n: int = 500, seed: int = 42, keys: Sequence[str] = S.LINE_KEYS
 ) -> DataFrame:
-    """The first ``n`` rows by (u, *keys): a reproducible sample.
+    """The first ``n`` distinct lines by (u, *keys): a reproducible sample.
 
-    Planned as a top-n, each task keeps at most ``n`` candidates; all rows
-    come back when fewer exist, none when the input is empty.
+    ``df`` may hold copies of lines; they count once.  All lines come back
+    when fewer exist, none when the input is empty.
     """
-    return with_key_hash(df, seed, keys).orderBy("u", *keys).limit(n)
+    return first_lines(with_key_hash(df, seed, keys), n, ["u", *keys], keys)
 
 
 def random_split(

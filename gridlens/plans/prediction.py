@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import schema as S
-from gridlens.operators import models, sampling
-from gridlens.plans.training import SEED, latest_run, model_rows
+from gridlens.operators import clean, models, sampling
+from gridlens.plans.training import SEED, complete_lines, latest_run
 from gridlens.session import work_dir
 from gridlens.sources import sinks, tables
 
@@ -33,16 +33,15 @@ PREDICTION_OUTPUT = [f.name for f in PREDICTIONS_SCHEMA.fields]
 
 
 def score_readings(rows: DataFrame, loaded: dict, n: int | None = 500, seed: int = SEED):
-    """Sample (unless ``n`` is None) and score model rows with all models."""
-    if n is not None:
-        rows = sampling.keyed_sample(rows.drop("u"), n, seed)
+    """Score ``n`` sampled lines, or every distinct line, with all models."""
+    rows = clean.distinct_lines(rows) if n is None else sampling.keyed_sample(rows, n, seed)
     scored = models.score_all(rows, loaded)
     return models.prediction_columns(scored, keys=(*S.LINE_KEYS, "meter_id"))
 
 
 def predict_job(
     spark: SparkSession,
-    readings_path: str,
+    readings: str | DataFrame,
     model_root: str,
     output: str,
     n: int | None = 500,
@@ -54,11 +53,10 @@ def predict_job(
     Fails when the input is missing or empty, or when no completed run
     exists.  Returns the written table, read back.
     """
-    raw = tables.read_raw(spark, readings_path)
-    tables.require_rows(raw, readings_path)
+    raw = tables.job_input(spark, readings)
     store = models.ModelStore(spark, model_root)
     loaded = store.load(run)
-    out = score_readings(model_rows(raw), loaded, n).select(*PREDICTION_OUTPUT)
+    out = score_readings(complete_lines(raw), loaded, n).select(*PREDICTION_OUTPUT)
     sinks.write_predictions(out, output, "csv")
     return sinks.read_csv(spark, output, PREDICTIONS_SCHEMA)
 
@@ -69,7 +67,7 @@ def _loaded(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_rows(tables.read_raw_readings(spark, tables_dir))
+    return complete_lines(tables.read_raw_readings(spark, tables_dir))
 
 
 def voltage_prediction_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +115,9 @@ def value_joined_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Joining on a value multiplies rows when voltages repeat; the sample is
     bounded by its expected size of 500, so the joins stay small.
     """
-    rows = _rows(spark, tables_dir).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
-    sample = sampling.bernoulli_sample(rows, 500, SEED)
+    rows = clean.distinct_lines(_rows(spark, tables_dir)).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
+    # Kept, so that all three models see the same readings.
+    sample = sampling.bernoulli_sample(rows, 500, SEED).persist()
     scored = models.score_all(sample, _loaded(spark, tables_dir))
     frames = [
         scored.select(F.col(S.LABEL).alias("actual_voltage"), F.col(col))

@@ -44,7 +44,7 @@ def require_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_job(
-    spark: SparkSession, readings_path: str, readings_out: str, quarantine_out: str
+    spark: SparkSession, readings: str | DataFrame, readings_out: str, quarantine_out: str
 ) -> tuple[DataFrame, DataFrame]:
     """Parse raw records into a readings table and a quarantine table.
 
@@ -55,8 +55,7 @@ def ingest_job(
     """
     from pyspark import StorageLevel
 
-    raw = tables.read_raw(spark, readings_path)
-    tables.require_rows(raw, readings_path)
+    raw = tables.job_input(spark, readings)
     lines = ingest.classify_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingest.readings_of(lines).write.mode("overwrite").parquet(readings_out)
@@ -66,6 +65,17 @@ def ingest_job(
     return spark.read.parquet(readings_out), spark.read.parquet(quarantine_out)
 
 
+def merge_job(spark: SparkSession, readings: str | DataFrame, files_path: str, table: str) -> list:
+    """Merge newly delivered records into the lasting readings table; return the days touched.
+
+    Running it again on the same records changes nothing.
+    """
+    raw = tables.job_input(spark, readings)
+    parsed = ingest.parse_lines(raw).filter(F.col("ts").isNotNull())
+    files = spark.read.schema(S.METER_FILES).parquet(files_path)
+    return merge.upsert_by_day(spark, merge.current_readings(parsed, files), table)
+
+
 def reading_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingestion job into fresh locations; return parsed readings."""
     out = work_dir(spark, "ingest")
@@ -85,8 +95,8 @@ def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 20 parsed readings by (file_id, line_no)."""
-    readings = ingest.ingest_readings(tables.read_raw_readings(spark, tables_dir))
-    return clean.preview(readings, 20, list(S.LINE_KEYS))
+    parsed = ingest.parse_lines(tables.read_raw_readings(spark, tables_dir)).filter(F.col("ts").isNotNull())
+    return clean.first_lines(parsed, 20, list(S.LINE_KEYS))
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +112,7 @@ def reading_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     (partitioned by day) and return the table."""
     path = work_dir(spark, "current_readings")
     merge.upsert_by_day(spark, current(spark, tables_dir), path)
-    return merge.read_by_day(spark, path).drop("date")
+    return merge.current_table(spark, path).read().drop("date")
 
 
 def readings_by_day_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,17 +36,20 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
-def model_rows(raw: DataFrame, seed: int = SEED) -> DataFrame:
+def complete_lines(raw: DataFrame) -> DataFrame:
+    """Keys, meter_id and the four model columns of complete lines, copies included."""
+    return clean.complete_model_columns(raw, keys=(*S.LINE_KEYS, "meter_id"))
+
+
+def model_rows(raw: DataFrame, seed: int = SEED, partitions: int | None = None) -> DataFrame:
     """One row per distinct complete line: keys, meter_id, the four model
     columns (lenient cast), ``u`` and ``split`` ('train' or 'test').
 
-    The de-duplication shuffles on the line key.  A small input that was
-    spread over the cores by line key (``tables.read_raw``) is already
-    partitioned that way, so it keeps one partition per core for training
-    and needs no second shuffle.
+    The rows are dealt by line key into ``partitions`` parts (by default
+    the session's spark.sql.shuffle.partitions), which fits then use.
     """
-    complete = clean.complete_model_columns(raw, keys=(*S.LINE_KEYS, "meter_id"))
-    rows = clean.distinct_lines(complete)
+    parts = partitions or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = clean.distinct_lines(complete_lines(raw).repartition(parts, *S.LINE_KEYS))
     return sampling.keyed_split(rows, (0.8, 0.2), seed)
 
 
@@ -70,7 +73,7 @@ class TrainingResult:
 
 
 def train_job(
-    spark: SparkSession, readings_path: str, model_root: str, seed: int = SEED
+    spark: SparkSession, readings: str | DataFrame, model_root: str, seed: int = SEED, partitions: int | None = None
 ) -> TrainingResult:
     """Fit, evaluate, save and publish the three voltage models.
 
@@ -80,27 +83,23 @@ def train_job(
     metrics text file ``<model_root>/model_results.txt`` is overwritten
     last.  Fails when the input is missing or has no complete rows.
     """
-    raw = tables.read_raw(spark, readings_path)
-    tables.require_rows(raw, readings_path)
-    rows = model_rows(raw, seed)
-    train = (
-        models.assemble_features(_train(rows))
-        .select("features", S.LABEL)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    raw = tables.job_input(spark, readings)
+    # Both sets come from one scan: the compact model rows are kept for the run.
+    rows = model_rows(raw, seed, partitions).select("split", *S.MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        train = models.assemble_features(_train(rows)).select("features", S.LABEL)
         n_train = train.count()
         if n_train == 0:
-            raise tables.EmptyInputError(f"{readings_path} has no complete training rows")
+            raise tables.EmptyInputError("the input has no complete training rows")
         fitted = {name: models.fit_model(train, name) for name in S.MODEL_NAMES}
+        store = models.ModelStore(spark, model_root)
+        run = store.new_run()
+        for name, model in fitted.items():
+            store.save_model(run, name, model)
+        scored = models.score_all(_test(rows), fitted)
+        result = metrics.compare_models(scored, S.LABEL, S.PREDICTION_COLUMNS).collect()
     finally:
-        train.unpersist()
-    store = models.ModelStore(spark, model_root)
-    run = store.new_run()
-    for name, model in fitted.items():
-        store.save_model(run, name, model)
-    scored = models.score_all(_test(rows), fitted)
-    result = metrics.compare_models(scored, S.LABEL, S.PREDICTION_COLUMNS).collect()
+        rows.unpersist()
     by_name = {r["model"]: r for r in result}
     table = [
         (
@@ -187,7 +186,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """The first n distinct complete lines by (u, file_id, line_no)."""
-    rows = _rows(spark, tables_dir).drop("u", "split")
+    rows = complete_lines(tables.read_raw_readings(spark, tables_dir))
     return sampling.keyed_sample(rows, n, SEED).select(*S.LINE_KEYS, "u", *S.MODEL_COLUMNS)
 
 

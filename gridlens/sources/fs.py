@@ -49,14 +49,17 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def replace(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to a target name, replacing a file already there."""
+    """Move a file to a target name in one step, replacing a file already there."""
     fs, src = _fs_and_path(spark, source)
     _, dst = _fs_and_path(spark, target)
-    if fs.exists(dst):
-        if not fs.delete(dst, False):
-            raise OSError(f"could not replace {target}")
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
+    jvm = spark.sparkContext._jvm
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(dst).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    context.rename(fs.makeQualified(src), fs.makeQualified(dst), overwrite)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

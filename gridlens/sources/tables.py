@@ -25,44 +25,13 @@ def read_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Raw reading records at ``path`` (Parquet), every measure still text."""
-    return spread_small_input(spark.read.schema(S.RAW_READINGS).parquet(path))
+    return spark.read.schema(S.RAW_READINGS).parquet(path)
 
 
-# Largest input that is spread over the cores before parsing.
-MAX_SPREAD_BYTES = 1 << 30
-
-
-def spread_small_input(df: DataFrame, max_bytes: int = MAX_SPREAD_BYTES) -> DataFrame:
-    """Spread a small file input over every core before CPU-heavy parsing.
-
-    A Parquet row group is never split between tasks, so an input of a
-    few files with one row group each is scanned by a few tasks however
-    many cores there are.  When the input has fewer files than cores and is
-    smaller than one split per core and than ``max_bytes``, its rows are
-    hash-spread over the cores by line key (a shuffle of a small input;
-    unlike a round-robin spread it needs no sort, and copies of a line stay
-    together, so the de-duplication that follows needs no second shuffle).
-    The absolute bound keeps even a line with very many stored copies to a
-    small task on a large cluster.  Larger inputs are returned unchanged,
-    without any file-system calls beyond the listing Spark made anyway.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    split = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes")
-    )
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    if total >= min(cores * split, max_bytes):
-        return df
-    return df.repartition(cores, *S.LINE_KEYS)
+def job_input(spark: SparkSession, readings: str | DataFrame) -> DataFrame:
+    """A job's raw records, from a Parquet path or as given; fails when there are none."""
+    raw = read_raw(spark, readings) if isinstance(readings, str) else readings
+    return require_rows(raw, readings if isinstance(readings, str) else "input")
 
 
 def read_meter_files(spark: SparkSession, tables_dir: str) -> DataFrame:

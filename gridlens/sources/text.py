@@ -15,38 +15,66 @@ from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.functions.parsing import reading_time, strict_double
-from gridlens.sources.tables import require_rows
+from gridlens.sources.tables import EmptyInputError, require_rows
 
 CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in S.CSV_HEADER])
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def read_meter_csv(
+def read_lines(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The fields of meter text files as text, with ``line_no`` and the file in ``_path``.
+
+    A missing path, or any file that holds only a header, raises an error.
+    """
+    per_file = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).count()
+    only_header = per_file.filter("count < 2").first()
+    if only_header:
+        raise EmptyInputError(f"meter file {only_header['file']} has no readings")
+    reader = spark.read.schema(CSV_TEXT_SCHEMA).option("header", True).option("sep", sep).option("quote", "")
+    raw = require_rows(reader.option("mode", "PERMISSIVE").csv(path), f"meter file {path}")
+    return number_lines(raw, "_path")
+
+
+def read_raw_text(
     spark: SparkSession,
     path: str,
-    meter_id,
+    meter_id: int = 0,
     sep: str = ";",
+    null_value: str = "?",
+    date_format: str = "d/M/yyyy",
 ) -> DataFrame:
+    """Meter text files as raw reading records, the input of every job.
+
+    ``null_value`` marks a missing measure.  ``date_format`` is a Spark date
+    pattern; dates are rewritten as d/M/yyyy, and ones that do not match it
+    are left for the jobs to reject.  A file's id is a hash of its path.
+    """
+    lines = read_lines(spark, path, sep)
+    date = F.col("Date")
+    if date_format != "d/M/yyyy":
+        date = F.coalesce(F.date_format(F.try_to_date(date, date_format), "d/M/yyyy"), F.lit(""))
+    fields = {
+        "file_id": F.xxhash64("_path"),
+        "line_no": (F.col("line_no") + 1).cast("int"),
+        "meter_id": F.lit(int(meter_id)).cast("bigint"),
+        "date_text": date,
+        "time_text": F.col("Time"),
+    }
+    for header, measure in zip(S.CSV_HEADER[2:], S.MEASURES):
+        fields[measure] = F.when(F.trim(F.col(header)) != null_value, F.col(header))
+    return lines.select(*[fields[f.name].alias(f.name) for f in S.RAW_READINGS.fields])
+
+
+def read_meter_csv(spark: SparkSession, path: str, meter_id, sep: str = ";") -> DataFrame:
     """Read meter text files into canonical readings.
 
     ``meter_id`` is a number, or a function from the file-path column to
-    the meter id (for files named by meter).  Output: meter_id, line_no (data lines from 1 in each
-    file), ts and the seven measures as doubles.  A missing path, or files
-    holding only a header, raise an error.
+    the meter id (for files named by meter).  Output: meter_id, line_no
+    (data lines from 1 in each file), ts and the seven measures as doubles.
     """
-    raw = (
-        spark.read.schema(CSV_TEXT_SCHEMA)
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    require_rows(raw, f"meter file {path}")
-    numbered = number_lines(raw, "_path")
     mid = meter_id(F.col("_path")) if callable(meter_id) else F.lit(int(meter_id))
-    return numbered.select(
+    return read_lines(spark, path, sep).select(
         mid.cast("bigint").alias("meter_id"),
         "line_no",
         reading_time(F.col("Date"), F.col("Time")).alias("ts"),
@@ -64,8 +92,8 @@ def number_lines(df: DataFrame, file_col: str | None = None) -> DataFrame:
     row's position within the task in its low bits, both in file order.
     A small aggregate per (file, task) gives each piece its first position
     and row count; a running sum over a file's pieces gives their offsets.
-    That table has one row per piece (bounded by files plus tasks of the
-    read, never by lines), so it is broadcast back and no line is shuffled.
+    That table has one row per piece.  Spark broadcasts it while it is
+    small, so that no line is shuffled, and sorts both sides beyond that.
     """
     rid = F.monotonically_increasing_id()
     tagged = df.select("*", F.input_file_name().alias("_file"), rid.alias("_rid")).select(
@@ -84,7 +112,7 @@ def number_lines(df: DataFrame, file_col: str | None = None) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = tagged.join(F.broadcast(pieces.select("_file", "_task", "_first", "_offset")), ["_file", "_task"])
+    out = tagged.join(pieces.select("_file", "_task", "_first", "_offset"), ["_file", "_task"])
     out = out.withColumn(
         "line_no", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     ).drop("_rid", "_task", "_pos", "_first", "_offset")

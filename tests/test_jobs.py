@@ -1,12 +1,18 @@
+import datetime as dt
 import os
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from gridlens import schema as S
 from gridlens.__main__ import main
+from gridlens.operators.clean import first_lines
+from gridlens.operators.merge import current_table
+from gridlens.operators.models import ModelStore, linear_terms
 from gridlens.plans import analytics, prediction, readings, training
 from gridlens.plans import reports as report_queries
 from gridlens.sources import tables
+from gridlens.sources.text import read_raw_text
 from tests.rows import SIX_LINES, raw
 
 
@@ -70,15 +76,75 @@ def test_scans_read_only_needed_columns(spark, small_dir):
         assert unused not in read
 
 
-def test_spread_only_for_small_inputs(spark, scratch, small_dir):
-    spread = tables.read_raw_readings(spark, small_dir)
-    assert "Exchange" in spread._jdf.queryExecution().executedPlan().toString()
-    many = f"{scratch}/many"
+def test_small_and_large_inputs_are_read_alike(spark, scratch):
     lines = [(1, 2 + i, 7) + SIX_LINES[i % 6][3:] for i in range(200)]
-    raw(spark, lines).repartition(spark.sparkContext.defaultParallelism + 1).write.parquet(many)
-    assert len([n for n in os.listdir(many) if n.endswith(".parquet")]) > spark.sparkContext.defaultParallelism
-    kept = tables.read_raw(spark, many)
-    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
-    one_file = spark.read.schema(S.RAW_READINGS).parquet(tables.table_path(small_dir, "meter_readings"))
-    capped = tables.spread_small_input(one_file, max_bytes=1)
-    assert "Exchange" not in capped._jdf.queryExecution().executedPlan().toString()
+    for name, parts in (("one", 1), ("many", spark.sparkContext.defaultParallelism + 1)):
+        raw(spark, lines).repartition(parts).write.parquet(f"{scratch}/{name}")
+        plan = tables.read_raw(spark, f"{scratch}/{name}")._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+
+
+METER_TEXT = """Date;Time;Global_active_power;Global_reactive_power;Voltage;Global_intensity;Sub_metering_1;Sub_metering_2;Sub_metering_3
+""" + "".join(";".join(f or "" for f in line[3:]) + "\n" for line in SIX_LINES)
+
+
+def _text_file(scratch, text=METER_TEXT, name="meter.txt"):
+    path = f"{scratch}/{name}"
+    with open(path, "w") as f:
+        f.write(text)
+    return path
+
+
+def test_analytics_command_reads_text_files(spark, scratch):
+    out = f"{scratch}/reports"
+    assert main(["analytics", "--text", "--readings", _text_file(scratch), "--out", out]) == 0
+    days = open(f"{out}/avg_voltage_by_day_final.csv").read().splitlines()
+    assert days == ["date,avg_voltage", "2007-02-01,240.0", "2007-02-02,236.0", "2007-02-13,"]
+
+
+def test_text_files_with_other_dates_and_missing_marker(spark, scratch):
+    text = METER_TEXT.replace("1/2/2007", "2007-02-01").replace("2/2/2007", "2007-02-02").replace("?", "n/a")
+    path = _text_file(scratch, text)
+    got = read_raw_text(spark, path, 7, null_value="n/a", date_format="yyyy-MM-dd").orderBy("line_no").collect()
+    assert [r.date_text for r in got] == ["1/2/2007"] * 3 + ["2/2/2007"] * 2 + [""]
+    assert [r.voltage for r in got] == ["240.000", "240.000", None, "236.000", None, None]
+    assert [r.line_no for r in got] == [2, 3, 4, 5, 6, 7] and {r.meter_id for r in got} == {7}
+
+
+def test_train_and_predict_commands_on_a_text_file(spark, scratch):
+    # Made-up readings whose voltage falls with the power drawn.
+    rows = [f"1/2/2007;{i // 60:02d}:{i % 60:02d}:00;{i % 9}.5;0.{i % 7};{245 - i % 9}.000;{2 * (i % 9)}.0;0;0;0\n" for i in range(400)]
+    path, models_root, out = _text_file(scratch, METER_TEXT.splitlines()[0] + "\n" + "".join(rows)), f"{scratch}/m", f"{scratch}/p"
+    assert main(["train", "--text", "--readings", path, "--models", models_root]) == 0
+    assert main(["predict", "--text", "--readings", path, "--models", models_root, "--out", out, "--n", "50"]) == 0
+    got = spark.read.schema(prediction.PREDICTIONS_SCHEMA).option("header", True).csv(out).collect()
+    assert len({(r.file_id, r.line_no) for r in got}) == len(got) == 50
+    loaded = ModelStore(spark, models_root).load()
+    terms = dict(linear_terms(loaded["LinearRegression"]))
+    source = {r.line_no: r for r in read_raw_text(spark, path).collect()}
+    for r in got:
+        line = source[r.line_no]
+        assert r.actual_voltage == float(line.voltage)
+        linear = terms["intercept"] + sum(terms[f] * float(line[f]) for f in S.FEATURES)
+        assert abs(r.predicted_voltage_lr - linear) < 1e-6 and abs(linear - r.actual_voltage) < 0.1
+        features = Vectors.dense([float(line[f]) for f in S.FEATURES])
+        for name, column in (("RandomForestRegressor", "predicted_voltage_rf"), ("GBTRegressor", "predicted_voltage_gbt")):
+            assert abs(r[column] - loaded[name].predict(features)) < 1e-9
+
+
+def test_merge_command_twice_changes_nothing(spark, scratch):
+    raw(spark, SIX_LINES).write.parquet(f"{scratch}/in")
+    files = [(1, 7, "m7.csv", dt.datetime(2007, 3, 1), 6)]
+    spark.createDataFrame(files, S.METER_FILES).write.parquet(f"{scratch}/files")
+    command = ["merge", "--readings", f"{scratch}/in", "--files", f"{scratch}/files", "--table", f"{scratch}/t"]
+    assert main(command) == 0
+    first = sorted(current_table(spark, f"{scratch}/t").read().collect(), key=str)
+    assert main(command) == 0
+    assert len(first) == 6 and sorted(current_table(spark, f"{scratch}/t").read().collect(), key=str) == first
+
+
+def test_first_lines_look_past_copies(spark):
+    lines = [(1, 2) for _ in range(50)] + [(1, n) for n in range(3, 9)]
+    df = spark.createDataFrame(lines, "file_id long, line_no int").repartition(3)
+    assert [r.line_no for r in first_lines(df, 3, S.LINE_KEYS).collect()] == [2, 3, 4]
+    assert first_lines(df, 99, S.LINE_KEYS).count() == 7 and first_lines(df.limit(0), 3, S.LINE_KEYS).count() == 0

@@ -62,7 +62,7 @@ def test_upsert_by_day_reruns_change_nothing(spark, scratch):
     merge.upsert_by_day(spark, late, path)
     merge.upsert_by_day(spark, early, path)
     merge.upsert_by_day(spark, early, path)
-    got = sorted(merge.read_by_day(spark, path).drop("date").collect())
+    got = sorted(merge.current_table(spark, path).read().drop("date").collect())
     assert got == sorted(_current(spark).collect())
 
 
@@ -71,7 +71,7 @@ def test_upsert_keeps_untouched_days(spark, scratch):
     other_day = [(10, 9, 7, "2/1/2024", "00:00:00", "5.0", "0.1", "230.0", "1.0", "0", "0", "1")]
     merge.upsert_by_day(spark, _current(spark, other_day), path)
     merge.upsert_by_day(spark, _current(spark), path)
-    days = {str(r.date) for r in merge.read_by_day(spark, path).collect()}
+    days = {str(r.date) for r in merge.current_table(spark, path).read().collect()}
     assert days == {"2024-01-01", "2024-01-02"}
 
 

@@ -3,6 +3,8 @@ import hashlib
 import math
 
 import pytest
+from pyspark.sql import functions as F
+from gridlens.functions.parsing import measure_is_bad
 from gridlens.functions import (
     date_from_text,
     key_hash,
@@ -122,3 +124,12 @@ def test_key_hash_is_md5_prefix(spark):
 def test_key_hash_needs_keys():
     with pytest.raises(ValueError):
         key_hash(42)
+
+
+def test_a_final_line_break_is_not_accepted(spark):
+    df = spark.createDataFrame([("1/2/2024\n", "00:00:00\n", "1.5\n")], "d string, t string, m string")
+    got = df.select(
+        date_from_text("d"), reading_time(F.lit("1/2/2024"), "t"), lenient_double("m"),
+        strict_double("m"), measure_is_bad("m"),
+    ).first()
+    assert tuple(got) == (None, None, None, None, True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.sources import fs, sinks
+from gridlens.sources.tables import EmptyInputError
 from gridlens.sources.text import number_lines, read_meter_csv
 
 # A meter file as delivered: header, readings, an outage line, a line with
@@ -44,6 +45,9 @@ def test_read_meter_csv_fails_on_header_only_and_missing(spark, scratch):
         read_meter_csv(spark, path, 7)
     with pytest.raises(Exception):
         read_meter_csv(spark, f"{scratch}/does-not-exist", 7)
+    _write(f"{scratch}/h/other.txt", METER_TEXT)
+    with pytest.raises(EmptyInputError, match="file.txt"):  # one such file among others
+        read_meter_csv(spark, f"{scratch}/h", 7)
 
 
 def test_number_lines_across_splits_and_files(spark, scratch):

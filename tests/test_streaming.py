@@ -74,7 +74,7 @@ def test_ingest_stream_upserts_and_quarantines_once(spark, scratch):
     _land(spark, landing, "b", SECOND)
     stream_ingest.ingest_stream(spark, landing, files, table, quarantine, ckpt)
     stream_ingest.ingest_stream(spark, landing, files, table, quarantine, ckpt)
-    got = sorted(merge.read_by_day(spark, table).drop("date").collect())
+    got = sorted(merge.current_table(spark, table).read().drop("date").collect())
     assert got == sorted(_current_all(spark, scratch).collect())
     q = stream_ingest.read_quarantine(spark, quarantine).collect()
     assert [(r.file_id, r.line_no, r.reason) for r in q] == [(10, 4, "header")]
@@ -121,3 +121,68 @@ def test_scoring_stream_appends_each_reading_once(spark, scratch):
     got = scoring.read_predictions(spark, out)
     keys = sorted((r.file_id, r.line_no) for r in got.collect())
     assert keys == [(10, 2), (10, 3), (11, 2), (12, 2), (13, 2)]
+
+
+def _log(spark, scratch, rows):
+    path = f"{scratch}/meter_files"
+    spark.createDataFrame(rows, S.METER_FILES).write.mode("overwrite").parquet(path)
+    return path
+
+
+def test_lines_wait_for_their_delivery_log_row(spark, scratch):
+    landing, ckpt, table = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/current"
+    files = _log(spark, scratch, FILES[1:])  # file 10 is logged later
+    _land(spark, landing, "a", FIRST)
+    stream_ingest.ingest_stream(spark, landing, files, table, f"{scratch}/q", ckpt)
+    assert [r.file_id for r in merge.current_table(spark, table).read().collect()] == [11]
+    _log(spark, scratch, FILES)
+    _land(spark, landing, "b", SECOND)
+    stream_ingest.ingest_stream(spark, landing, files, table, f"{scratch}/q", ckpt)
+    got = sorted(merge.current_table(spark, table).read().drop("date").collect())
+    assert got == sorted(_current_all(spark, scratch).collect())
+
+
+def test_copied_lines_and_a_new_checkpoint_add_no_rows(spark, scratch):
+    landing, table, quarantine = f"{scratch}/landing", f"{scratch}/current", f"{scratch}/q"
+    files = _files(spark, scratch)
+    _land(spark, landing, "a", FIRST)
+    stream_ingest.ingest_stream(spark, landing, files, table, quarantine, f"{scratch}/ckpt")
+    _land(spark, landing, "b", FIRST + SECOND)
+    stream_ingest.ingest_stream(spark, landing, files, table, quarantine, f"{scratch}/ckpt")
+    stream_ingest.ingest_stream(spark, landing, files, table, quarantine, f"{scratch}/ckpt2")
+    rejected = stream_ingest.read_quarantine(spark, quarantine).collect()
+    assert [(r.file_id, r.line_no) for r in rejected] == [(10, 4)]
+    got = sorted(merge.current_table(spark, table).read().drop("date").collect())
+    assert got == sorted(_current_all(spark, scratch).collect())
+
+
+def test_a_batch_that_stops_part_way_runs_again(spark, scratch, monkeypatch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    job = incremental.IncrementalAnalytics(spark, f"{scratch}/inc", _files(spark, scratch))
+    _land(spark, landing, "a", FIRST)
+    job.stream(landing, ckpt)
+    _land(spark, landing, "b", SECOND)
+    whole = job.sums.replace
+    for step in ("sums", "publish"):
+        with monkeypatch.context() as broken:
+            broken.setattr(job.sums if step == "sums" else job, "replace" if step == "sums" else "publish", lambda *_: 1 / 0)
+            try:
+                job.stream(landing, ckpt)
+                raise AssertionError("the batch should have failed")
+            except Exception as error:
+                assert "ZeroDivisionError" in str(error) or isinstance(error, ZeroDivisionError)
+    assert job.sums.replace == whole
+    job.stream(landing, ckpt)
+    current = _current_all(spark, scratch)
+    want = {str(r.date): r.avg_voltage for r in reports.voltage_by_day(current).collect()}
+    assert {str(r.date): r.avg_voltage for r in job.reports().collect() if r.report == "voltage_by_day"} == want
+
+
+def test_a_corrected_huge_value_leaves_no_trace(spark, scratch):
+    # Made-up faulty delivery: one voltage of 2.4e20, corrected by a later file.
+    wrong = FIRST[0][:7] + ("240000000000000000000",) + FIRST[0][8:]
+    job = incremental.IncrementalAnalytics(spark, f"{scratch}/inc", _files(spark, scratch))
+    job.apply_batch(raw(spark, [wrong]), 0)
+    job.apply_batch(raw(spark, SECOND[:1]), 0)  # the same number again, as under a new checkpoint
+    day = [r.avg_voltage for r in job.reports().collect() if r.report == "voltage_by_day"]
+    assert day == [235.0]
