@@ -247,7 +247,7 @@ def near_duplicates(
     classes = stored(
         signed.filter("class IS NOT NULL")
         .groupBy("class")
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+        .agg(F.min("row").alias("row"), F.min("row.id").alias("least_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     )
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("class").alias("group"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -281,7 +281,7 @@ def near_duplicates(
     roots = components(links.select(F.col("class").alias("a"), F.col("root").alias("b")))
     totals = links.groupBy("class").agg(F.sum("links").alias("links"))
     named = stored(
-        classes.select("class", "copies", F.col("row.id").alias("least_id"))
+        classes.select("class", "copies", "least_id")
         .join(totals, "class", "left")
         .join(roots, F.col("class") == F.col("node"), "left")
         .select("class", "least_id", F.coalesce("root", "class").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
