@@ -20,6 +20,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class WordEncoder:
 
     _UNEQUAL_SPACE = regex.compile("[\x1c-\x1f]")  # white space to Python only
 
-    def __init__(self, tokenizer_json: str, held_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, held_words: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         settings = json.loads(tokenizer_json)
@@ -74,16 +75,23 @@ class WordEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    @staticmethod
+    def _is_plain(word: str, lowered: str) -> bool:
+        """Whether the tokenizer's own normalization gives ``lowered``, and leaves it as it is."""
+        return "\u03a3" not in word and is_normalized("NFC", word) and is_normalized("NFC", lowered)
+
     def _learn(self, words: set[str]) -> None:
-        normal = self._tokenizer.normalizer.normalize_str
         parts = {}
         for word in words:
-            if word.isascii():
-                parts[word] = self._split.findall(word.lower())
-            elif normal(lowered := normal(word)) == lowered:
-                parts[word] = self._split.findall(lowered)
-            else:  # a part would change when it is encoded by itself
+            lowered = word.lower()
+            if not (word.isascii() or self._is_plain(word, lowered)):
                 self._words[word] = self._whole(word)
+            elif lowered.isalpha():
+                parts[word] = (lowered,)
+            elif lowered[-1] in ".," and lowered[:-1].isalpha():
+                parts[word] = (lowered[:-1], lowered[-1])
+            else:
+                parts[word] = self._split.findall(lowered)
         new = list({part for found in parts.values() for part in found}.difference(self._parts))
         if new:
             ids = np.array(self._tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
