@@ -23,6 +23,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,45 @@ FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING
 GROUP BY word ORDER BY word
 """
 
+#: The same for long words: all places of the least rank are contracted in one step, from the left and without
+#: overlap.  That equals one place after another unless the new token could merge at once with a lower rank; such
+#: tokens are in ``early``, and only their leftmost place is contracted.
+ENCODE_LONG_SQL = """
+WITH RECURSIVE state(word, step, pos, token) AS (
+    SELECT word, 0, pos, token FROM word_bytes
+    UNION ALL (
+        WITH pairs AS (
+            SELECT *, lead(token) OVER in_word AS following, lead(pos) OVER in_word AS next_pos
+            FROM state WINDOW in_word AS (PARTITION BY word ORDER BY pos)
+        ), ranked AS (
+            SELECT word, pos, next_pos, m.token AS merged, min(m.token) OVER (PARTITION BY word) AS least
+            FROM pairs JOIN merges m ON m.pair = (pairs.token::BIGINT << 16) | following
+        ), places AS (
+            SELECT *, coalesce(lag(next_pos) OVER (PARTITION BY word ORDER BY pos) = pos, false) AS touches
+            FROM ranked WHERE merged = least
+        ), runs AS (
+            SELECT *, count(*) FILTER (NOT touches) OVER (PARTITION BY word ORDER BY pos) AS run FROM places
+        ), numbered AS (
+            SELECT *, row_number() OVER (PARTITION BY word, run ORDER BY pos) AS place FROM runs
+        ), chosen AS (
+            SELECT word, pos, next_pos, merged FROM numbered
+            WHERE place % 2 = 1 AND ((run = 1 AND place = 1) OR merged NOT IN (SELECT token FROM early))
+        )
+        SELECT s.word, s.step + 1, s.pos, coalesce(c.merged, s.token)
+        FROM state s
+        LEFT JOIN chosen c ON c.word = s.word AND c.pos = s.pos
+        LEFT JOIN chosen gone ON gone.word = s.word AND gone.next_pos = s.pos
+        WHERE gone.word IS NULL AND s.word IN (SELECT word FROM chosen) AND s.step < $steps
+    )
+)
+SELECT word, list(token ORDER BY pos) AS ids
+FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
+GROUP BY word ORDER BY word
+"""
+LONG_WORD = 100
+#: Rows that the steps for one long word may hold before they are started again from the last one.
+LONG_ROWS = 1_000_000
+
 DECODE_SQL = """
 SELECT doc, string_agg(v.hex, '' ORDER BY pos) AS hex
 FROM tokens JOIN vocabulary v USING (token) GROUP BY doc ORDER BY doc
@@ -84,17 +124,21 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 class SqlBpe:
     """Encoder and decoder of one Python worker; remembers the words it has met."""
 
-    def __init__(self, rank_file: bytes, pattern: str, held_words: int = 600_000, words_per_query: int = 20_000):
+    def __init__(self, rank_file: bytes, pattern: str, held_words: int = 750_000, held_chunks: int = 200_000, words_per_query: int = 20_000):
         self._ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         if max(self._ranks.values(), default=0) >= 1 << 16:
             raise ValueError("ranks of 65536 and more are not supported")
         self._split, self._two_spaces = regex.compile(pattern), re.compile(r"\s\s|\A\s|\s\Z")
-        self._held_words, self._per_query = held_words, words_per_query
+        self._held_words, self._held_chunks, self._per_query = held_words, held_chunks, words_per_query
         self._words: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
-        self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._db.register("given_merges", merge_table(self._ranks))
         self._db.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
+        self._db.execute(
+            "CREATE TABLE early AS SELECT pair >> 16 AS token FROM merges WHERE token < pair >> 16 "
+            "UNION SELECT pair & 65535 FROM merges WHERE token < pair & 65535"
+        )
         tokens = pa.table(
             {"token": pa.array(self._ranks.values(), pa.int32()), "hex": [token.hex() for token in self._ranks]}
         )
@@ -107,8 +151,8 @@ class SqlBpe:
         if unknown := set().union(*chunks).difference(self._chunks):
             self._learn(unknown)
         encoded = [b"".join(map(self._chunks.__getitem__, found)) for found in chunks]
-        for held in (self._chunks, self._words):
-            if len(held) > self._held_words:
+        for held, most in ((self._chunks, self._held_chunks), (self._words, self._held_words)):
+            if len(held) > most:
                 held.clear()
         return encoded
 
@@ -129,26 +173,34 @@ class SqlBpe:
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word: its own rank if it is a token, else by repeated contraction."""
-        ids = [np.array([self._ranks[w]], "<i4").tobytes() if w in self._ranks else b"" for w in words]
-        open_words = [i for i, found in enumerate(ids) if not found]
-        if open_words:
-            lengths = np.array([len(words[i]) for i in open_words])
-            single = np.array([self._ranks[bytes([b])] for b in range(256)], np.int32)
-            starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            rows = pa.table(
-                {
-                    "word": np.repeat(np.array(open_words, np.int32), lengths),
-                    "pos": (np.arange(lengths.sum()) - starts).astype(np.int32),
-                    "token": single[np.frombuffer(b"".join(words[i] for i in open_words), np.uint8)],
-                }
-            )
-            self._db.register("word_bytes", rows)
-            found = self._db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
-            lists = found.column("ids").chunk(0)
-            flat, ends = lists.values.to_numpy().astype("<i4").tobytes(), lists.offsets.to_numpy().tolist()
-            for word, a, b in zip(found.column("word").to_pylist(), ends, ends[1:], strict=False):
-                ids[word] = flat[4 * a : 4 * b]
-        return ids
+        ids = [np.array([self._ranks[w]], "<i4") if w in self._ranks else None for w in words]
+        single = np.array([self._ranks[bytes([b])] for b in range(256)], "<i4")
+        rest = [i for i, found in enumerate(ids) if found is None]
+        tokens = {i: single[np.frombuffer(words[i], np.uint8)] for i in rest}
+        if short := [i for i in rest if len(words[i]) < LONG_WORD]:
+            for i, found in zip(short, self._run(ENCODE_SQL, [tokens[i] for i in short]), strict=True):
+                ids[i] = found
+        for i in (i for i in rest if len(words[i]) >= LONG_WORD):
+            before = None
+            while before is None or len(before) > len(tokens[i]):
+                before = tokens[i]
+                tokens[i] = self._run(ENCODE_LONG_SQL, [before], {"steps": 1 + LONG_ROWS // len(before)})[0]
+            ids[i] = tokens[i]
+        return [found.tobytes() for found in ids]
+
+    def _run(self, query: str, words: list[np.ndarray], params: dict | None = None) -> list[np.ndarray]:
+        """Contract words given as tokens."""
+        lengths = np.array([len(w) for w in words])
+        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        rows = {
+            "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
+            "pos": (np.arange(lengths.sum()) - starts).astype(np.int32),
+            "token": np.concatenate(words),
+        }
+        self._db.register("word_bytes", pa.table(rows))
+        lists = self._db.sql(query, params=params).to_arrow_table().column("ids").combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        return np.split(lists.values.to_numpy().astype("<i4"), lists.offsets.to_numpy()[1:-1])
 
     def decode(self, docs: np.ndarray, ids: np.ndarray, count: int) -> list[bytes]:
         """The bytes of documents 0 to count - 1, whose tokens stand in order."""
@@ -190,8 +242,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_bpe(ranks.value, pattern)
         for batch in batches:
-            sizes = [len(text) if text else 0 for text in batch.column(1).to_pylist()]
-            for part in _slices(sizes, 2_000_000):
+            for part in _slices(pc.binary_length(batch.column(1)).to_pylist(), 2_000_000):
                 some = batch.slice(part.start, part.stop - part.start)
                 encoded = bpe.encode(some.column(1).to_pylist())
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
