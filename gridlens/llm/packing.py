@@ -48,7 +48,7 @@ class WordEncoder:
 
     _UNEQUAL_SPACE = regex.compile("[\x1c-\x1f]")  # white space to Python only
 
-    def __init__(self, tokenizer_json: str, held_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, held_words: int = 400_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         settings = json.loads(tokenizer_json)
