@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.exact_dedup import frequent_digests, text_digest
@@ -153,7 +153,9 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc, text, copied in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                if copied or doc is None:
+                    continue
                 raw = np.frombuffer(text.as_py(), np.uint8)
                 for start in range(0, len(raw) - length + 1, 1 << 24):  # positions have 28 bits
                     anchor, first, count = anchored_runs(raw[start : start + (1 << 24) + length - 1], length, ANCHOR)
@@ -169,7 +171,9 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
 def _stretches(marked: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(3), strict=True):
+                if not runs.is_valid:
+                    continue
                 raw, anchors, places = text.as_py(), runs.values.field("anchor"), runs.values.field("run").to_numpy()
                 starts, ends = (places >> 8).tolist(), ((places >> 8) + (places & 255) + length - 1).tolist()
                 parts = pa.array([raw[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
@@ -223,11 +227,11 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select("id", "raw", F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("copied"))
         .repartition("id")
     )
-    compared = source.filter(~F.col("copied") & F.col("id").isNotNull() & (F.octet_length("raw") >= length)).select("id", "raw")
-    anchors = _anchors(compared, length).repartition("anchor")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
-    runs = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
-    stretches = _stretches(compared.join(runs, "id").select("id", "raw", "runs"), length)
+    # Texts are shuffled once: both joins use the same columns and rows.
+    same = Window.partitionBy("anchor")
+    anchors = _anchors(source, length).withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
+    runs = anchors.filter("least < most").groupBy("id").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    stretches = _stretches(source.join(runs, "id", "left").select("id", "raw", "copied", "runs"), length)
     spans = _spans(stretches.repartition("anchor").sortWithinPartitions("anchor"), length)
     removed = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
