@@ -27,6 +27,8 @@ PROFILE_SIZE = 400
 MAX_N = 3
 #: Documents per language that the profiles are learned from, about.
 FIT_DOCUMENTS = 20_000
+#: N-grams of texts that a task adds up at a time; bounds its memory.
+HELD_NGRAMS = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -63,6 +65,14 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
     return grams[np.lexsort((grams, -counts))[:size]]
 
 
+def _totals(held: dict[str, list]) -> Iterator[pa.RecordBatch]:
+    """Each language's n-grams with their counts over several texts."""
+    for lang, each in held.items():
+        grams, place = np.unique(np.concatenate([g for g, _ in each]), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([n for _, n in each]), len(grams)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(totals)], ["lang", "gram", "n"])
+
+
 def fit_profiles(
     docs: DataFrame,
     text_col: str = "text",
@@ -83,16 +93,17 @@ def fit_profiles(
     share = labelled.groupBy("lang").agg((F.lit(1e6) * fit_documents / F.count("*")).alias("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list] = {}
+        size = 0
         for batch in batches:
-            found: dict[str, list] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found.setdefault(lang, []).append(ngram_counts(text.as_py()))
-            for lang, each in found.items():
-                grams, place = np.unique(np.concatenate([g for g, _ in each]), return_inverse=True)
-                totals = np.bincount(place, np.concatenate([n for _, n in each]), len(grams)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(totals)], ["lang", "gram", "n"]
-                )
+                found = ngram_counts(text.as_py())
+                held.setdefault(lang, []).append(found)
+                size += len(found[0])
+                if size >= HELD_NGRAMS:
+                    yield from _totals(held)
+                    held, size = {}, 0
+        yield from _totals(held)
 
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = (
