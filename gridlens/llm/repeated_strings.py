@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -113,14 +115,10 @@ def merged_intervals(shards: list[_Shard], depth: int) -> tuple[np.ndarray, np.n
 def repeated_in(stretches: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
     """(document, first byte, end) covered by windows that a smaller document has too.
 
-    ``stretches`` are (document, position, bytes).
+    ``stretches`` are (document, position, bytes), all with different bytes
+    or of the smallest document that has them.
     """
-    owners: dict[bytes, int] = {}
-    for doc, _, text in stretches:
-        owners[text] = min(owners.get(text, doc), doc)
-    out = [(doc, at, at + len(text)) for doc, at, text in stretches if doc > owners[text]]
-    if len(owners) == 1:
-        return out
+    owners = {text: doc for doc, _, text in stretches}
     strings, owner = list(owners), np.array(list(owners.values()))
     per_shard = -(-len(strings) // SHARDS)
     shards = [_Shard(strings[i : i + per_shard], i) for i in range(0, len(strings), per_shard)]
@@ -131,11 +129,21 @@ def repeated_in(stretches: list[tuple[int, int, bytes]], length: int) -> list[tu
     removed: dict[int, list[int]] = {}
     for i, j in zip(string[hit].tolist(), offset[hit].tolist(), strict=True):
         removed.setdefault(i, []).append(j)
-    places = {strings[i]: sorted(found) for i, found in removed.items()}
-    for doc, at, text in stretches:
-        if doc == owners[text] and text in places:
-            out += [(doc, at + a, at + b) for a, b in joined((j, j + length) for j in places[text])]
-    return out
+    places = {strings[i]: joined((j, j + length) for j in sorted(found)) for i, found in removed.items()}
+    return [(doc, at + a, at + b) for doc, at, text in stretches for a, b in places.get(text, ())]
+
+
+def without_equal(stretches: list[tuple[int, int, bytes]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, bytes]]]:
+    """Whole stretches that a smaller document has too, and those left to compare.
+
+    ``stretches`` are all of one anchor, so where their bytes are all equal
+    nothing is left.
+    """
+    owners: dict[bytes, int] = {}
+    for doc, _, text in stretches:
+        owners[text] = min(owners.get(text, doc), doc)
+    removed = [(doc, at, at + len(text)) for doc, at, text in stretches if doc > owners[text]]
+    return removed, [s for s in stretches if s[0] == owners[s[2]]] if len(owners) > 1 else []
 
 
 def joined(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -187,17 +195,20 @@ def _spans(stretches: DataFrame, length: int) -> DataFrame:
     """Removed spans, from stretches that are ordered by anchor."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
-        for batch in batches:
-            found = []
-            for anchor, *stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= BLOCK_BYTES and anchor != last:
-                    found += repeated_in(held, length)
-                    held, size = [], 0
-                held.append(tuple(stretch))
-                size, last = size + len(stretch[2]), anchor
-            yield _span_batch(found)
-        yield _span_batch(repeated_in(held, length) if held else [])
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        found, held, size = [], [], 0
+        for _, group in groupby(rows, key=itemgetter(0)):
+            removed, rest = without_equal([row[1:] for row in group])
+            found += removed
+            held += rest
+            size += sum(len(text) for _, _, text in rest)
+            if size >= BLOCK_BYTES:
+                found += repeated_in(held, length)
+                held, size = [], 0
+            if len(found) >= 100_000:
+                yield _span_batch(found)
+                found = []
+        yield _span_batch(found + (repeated_in(held, length) if held else []))
 
     return stretches.mapInArrow(find, "id long, first long, end long")
 
