@@ -10,8 +10,8 @@ are merged by refining their interleave one byte at a time.  After
 ``length`` steps the rows between two boundaries share a prefix of that
 many bytes, without all suffixes being sorted again.
 
-Copies of very frequent texts are found first and removed whole, so that
-they are never compared.
+Later copies of whole texts are found first, by digest, and removed whole,
+so that they are never compared.
 
 Defined cases: a null text counts as empty.  Rows with a null id are kept
 whole and compared with nothing.  Rows that repeat an id are one document:
@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.exact_dedup import frequent_digests, text_digest
+from gridlens.llm.exact_dedup import copy_groups, text_digest
 from gridlens.llm.tools import stored
 
 LENGTH = 50
@@ -112,13 +112,13 @@ def merged_intervals(shards: list[_Shard], depth: int) -> tuple[np.ndarray, np.n
     return string, offset, interval
 
 
-def repeated_in(stretches: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
-    """(document, first byte, end) covered by windows that a smaller document has too.
+def repeated_in(stretches: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
+    """(row, first byte, end) covered by windows that a smaller document has too.
 
-    ``stretches`` are (document, position, bytes), all with different bytes
-    or of the smallest document that has them.
+    ``stretches`` are (document, row, position, bytes), all with different
+    bytes or of the smallest document that has them.
     """
-    owners = {text: doc for doc, _, text in stretches}
+    owners = {text: doc for doc, _, _, text in stretches}
     strings, owner = list(owners), np.array(list(owners.values()))
     per_shard = -(-len(strings) // SHARDS)
     shards = [_Shard(strings[i : i + per_shard], i) for i in range(0, len(strings), per_shard)]
@@ -130,20 +130,20 @@ def repeated_in(stretches: list[tuple[int, int, bytes]], length: int) -> list[tu
     for i, j in zip(string[hit].tolist(), offset[hit].tolist(), strict=True):
         removed.setdefault(i, []).append(j)
     places = {strings[i]: joined((j, j + length) for j in sorted(found)) for i, found in removed.items()}
-    return [(doc, at + a, at + b) for doc, at, text in stretches for a, b in places.get(text, ())]
+    return [(row, at + a, at + b) for _, row, at, text in stretches for a, b in places.get(text, ())]
 
 
-def without_equal(stretches: list[tuple[int, int, bytes]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, bytes]]]:
+def without_equal(stretches: list[tuple[int, int, int, bytes]]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int, bytes]]]:
     """Whole stretches that a smaller document has too, and those left to compare.
 
     ``stretches`` are all of one anchor, so where their bytes are all equal
     nothing is left.
     """
     owners: dict[bytes, int] = {}
-    for doc, _, text in stretches:
+    for doc, _, _, text in stretches:
         owners[text] = min(owners.get(text, doc), doc)
-    removed = [(doc, at, at + len(text)) for doc, at, text in stretches if doc > owners[text]]
-    return removed, [s for s in stretches if s[0] == owners[s[2]]] if len(owners) > 1 else []
+    removed = [(row, at, at + len(text)) for doc, row, at, text in stretches if doc > owners[text]]
+    return removed, [s for s in stretches if s[0] == owners[s[3]]] if len(owners) > 1 else []
 
 
 def joined(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -160,8 +160,8 @@ def joined(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = [], []
-            for doc, text, copied in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            ids, rows, found = [], [], []
+            for row, doc, text, copied in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
                 if copied or doc is None:
                     continue
                 raw = np.frombuffer(text.as_py(), np.uint8)
@@ -169,26 +169,27 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
                     anchor, first, count = anchored_runs(raw[start : start + (1 << 24) + length - 1], length, ANCHOR)
                     found.append((anchor, (first + start) << 8 | count))
                     ids.append(np.full(len(anchor), doc))
+                    rows.append(np.full(len(anchor), row))
             if found:
-                columns = [np.concatenate([f[0] for f in found]), np.concatenate(ids), np.concatenate([f[1] for f in found])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "id", "run"])
+                columns = [np.concatenate(c) for c in ([f[0] for f in found], ids, rows, [f[1] for f in found])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "id", "row", "run"])
 
-    return texts.mapInArrow(scan, "anchor long, id long, run long")
+    return texts.mapInArrow(scan, "anchor long, id long, row long, run long")
 
 
 def _stretches(marked: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(3), strict=True):
+            for row, doc, text, runs in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), batch.column(4), strict=True):
                 if not runs.is_valid:
                     continue
                 raw, anchors, places = text.as_py(), runs.values.field("anchor"), runs.values.field("run").to_numpy()
                 starts, ends = (places >> 8).tolist(), ((places >> 8) + (places & 255) + length - 1).tolist()
                 parts = pa.array([raw[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
-                columns = [anchors, pa.array([doc] * len(starts), pa.int64()), pa.array(starts, pa.int64()), parts]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "at", "stretch"])
+                columns = [anchors, *(pa.array(c, pa.int64()) for c in ([doc] * len(starts), [row] * len(starts), starts)), parts]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "row", "at", "stretch"])
 
-    return marked.mapInArrow(cut, "anchor long, id long, at long, stretch binary")
+    return marked.mapInArrow(cut, "anchor long, id long, row long, at long, stretch binary")
 
 
 def _spans(stretches: DataFrame, length: int) -> DataFrame:
@@ -201,7 +202,7 @@ def _spans(stretches: DataFrame, length: int) -> DataFrame:
             removed, rest = without_equal([row[1:] for row in group])
             found += removed
             held += rest
-            size += sum(len(text) for _, _, text in rest)
+            size += sum(len(text) for *_, text in rest)
             if size >= BLOCK_BYTES:
                 found += repeated_in(held, length)
                 held, size = [], 0
@@ -210,17 +211,24 @@ def _spans(stretches: DataFrame, length: int) -> DataFrame:
                 found = []
         yield _span_batch(found + (repeated_in(held, length) if held else []))
 
-    return stretches.mapInArrow(find, "id long, first long, end long")
+    return stretches.mapInArrow(find, "row long, first long, end long")
 
 
 def _span_batch(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["id", "first", "end"])
+    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["row", "first", "end"])
 
 
 def _utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def _later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, digest) of each text that a smaller id has too."""
+    backwards = docs.filter(F.col(id_col).isNotNull()).select(F.bitwise_not(F.col(id_col).cast("long")).alias("id"), F.col(text_col).alias("text"))
+    groups = copy_groups(backwards, "id", "text")  # keeps the largest id
+    return stored(groups.filter("id < keep_id").select(F.bitwise_not("id").alias("id"), "digest").distinct())
+
+
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans, kept (binary) and kept_sha256.
 
@@ -229,22 +237,20 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     if not ANCHOR < length <= 255:
         raise ValueError(f"length must be from {ANCHOR + 1} to 255")
-    digests = stored(docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest")))
-    frequent = digests.join(F.broadcast(stored(frequent_digests(digests))), "digest")
-    firsts = stored(frequent.groupBy("digest").agg(F.min("id").alias("first_id")))
+    row = F.xxhash64("id", "digest").alias("row")  # tells texts apart that share an id
     source = (
         docs.select(F.col(id_col).cast("long").alias("id"), _utf8(F.col(text_col)).alias("raw"), text_digest(F.col(text_col)).alias("digest"))
-        .join(F.broadcast(firsts), "digest", "left")
-        .select("id", "raw", F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("copied"))
-        .repartition("id")
+        .select(row, "id", "raw")
+        .repartition("row")
+        .join(_later_copies(docs, id_col, text_col).select(row, F.lit(True).alias("copied")), "row", "left")
     )
-    # Texts are shuffled once: both joins use the same columns and rows.
+    # Texts are shuffled once: each use has the same columns and rows.
     same = Window.partitionBy("anchor")
     anchors = _anchors(source, length).withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
-    runs = anchors.filter("least < most").groupBy("id").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
-    stretches = _stretches(source.join(runs, "id", "left").select("id", "raw", "copied", "runs"), length)
+    runs = anchors.filter("least < most").groupBy("row").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    stretches = _stretches(source.join(runs, "row", "left").select("row", "id", "raw", "copied", "runs"), length)
     spans = _spans(stretches.repartition("anchor").sortWithinPartitions("anchor"), length)
-    removed = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
+    removed = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,6 +266,6 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    out = source.join(removed, "id", "left").select("id", "raw", "copied", "spans")
+    out = source.join(removed, "row", "left").select("id", "raw", "copied", "spans")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return out.mapInArrow(cut, schema).withColumnRenamed("id", id_col)

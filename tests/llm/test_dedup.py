@@ -133,3 +133,10 @@ def test_repeated_strings_without_ids(spark):
     docs = documents(spark, [prose(1), prose(1), prose(1), prose(1)], [None, None, 3, 3])
     assert [r.n_removed for r in repeated_strings.drop_repeated_strings(docs).collect()] == [0] * 4
     assert repeated_strings.drop_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_repeated_strings_of_texts_with_one_id(spark):
+    docs = documents(spark, [prose(1), "x" + prose(1), prose(2), prose(1), prose(2) + "y"], [1, 5, 5, 5, 3])
+    got = repeated_strings.drop_repeated_strings(docs).collect()
+    n, m = len(prose(1).encode()), len(prose(2).encode())
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got) == sorted([(1, n, 0), (3, m + 1, 0), (5, n + 1, n), (5, m, m), (5, n, n)])
