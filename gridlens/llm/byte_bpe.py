@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -28,6 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.tools import held_by_worker
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A state row is a token of a word with the token that follows it.  ``best`` packs the rank, the position and the
@@ -213,12 +214,6 @@ class SqlBpe:
         return texts
 
 
-@lru_cache(maxsize=1)
-def shared_bpe(rank_file: bytes, pattern: str) -> SqlBpe:
-    """One encoder per Python worker, so that later tasks find known words."""
-    return SqlBpe(rank_file, pattern)
-
-
 def _slices(sizes: list[int], most: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about ``most``."""
     start, total = 0, 0
@@ -240,7 +235,7 @@ def encode_texts(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared_bpe(ranks.value, pattern)
+        bpe = held_by_worker(SqlBpe, ranks.value, pattern)
         for batch in batches:
             for part in _slices(pc.binary_length(batch.column(1)).to_pylist(), 2_000_000):
                 some = batch.slice(part.start, part.stop - part.start)
@@ -262,7 +257,7 @@ def decode_ids(
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce(F.col(ids_col), F.array().cast("array<int>")).alias("ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared_bpe(ranks.value, pattern)
+        bpe = held_by_worker(SqlBpe, ranks.value, pattern)
         for batch in batches:
             lists = batch.column(1)
             for part in _slices(lists.value_lengths().to_pylist(), 500_000):

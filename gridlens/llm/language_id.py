@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.llm.tools import free_worker
+
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 MAX_N = 3
 #: Documents per language that the profiles are learned from, about.
 FIT_DOCUMENTS = 20_000
 #: N-grams of texts that a task adds up at a time; bounds its memory.
-HELD_NGRAMS = 2_000_000
+HELD_NGRAMS = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -93,6 +95,7 @@ def fit_profiles(
     share = labelled.groupBy("lang").agg((F.lit(1e6) * fit_documents / F.count("*")).alias("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         held: dict[str, list] = {}
         size = 0
         for batch in batches:
@@ -153,6 +156,7 @@ def identify_languages(
     rows, learned = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), Profiles(profiles)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             found = [learned.identify(text.as_py()) for text in batch.column(1)]
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
@@ -168,6 +172,7 @@ def language_of(text: Column, profiles: dict[str, list[int]]) -> Column:
 
     @F.arrow_udf("string")
     def predict(texts: pa.Array) -> pa.Array:
+        free_worker()
         return pa.array([learned.identify(each.as_py())[0] for each in texts], pa.string())
 
     return predict(text)

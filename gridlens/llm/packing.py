@@ -19,7 +19,6 @@ import heapq
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -30,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gridlens.llm.tools import held_by_worker
+
 CAPACITY = 2048
 PIECE_TOKENS = 512
 BLOCK_WINDOWS = 32
@@ -106,12 +107,6 @@ class WordEncoder:
             self._words[word] = b"".join([self._parts[part] for part in found])
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks find known words."""
-    return WordEncoder(tokenizer_json)
-
-
 def near_equal_windows(sizes: list[int], windows: int) -> tuple[list[int], list[list[int]]]:
     """Partition sizes into so many windows by largest differencing.
 
@@ -166,7 +161,7 @@ def pack_documents(
     target = block_windows * (capacity - min(BLOCK_SLACK, capacity // 8))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = shared_encoder(tokenizer_json.value), np.array([END_TOKEN], "<u4").tobytes()
+        encoder, end = held_by_worker(WordEncoder, tokenizer_json.value), np.array([END_TOKEN], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 33
         ready: list[list[tuple]] = []  # pieces of each finished sequence
         block: list[tuple] = []

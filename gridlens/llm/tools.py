@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +21,26 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_held: dict[tuple, Any] = {}
+
+
+def held_by_worker(make: Callable, *args) -> Any:
+    """The object that ``make`` returns, made once per Python worker.
+
+    Later tasks find it again, with all it has learned, until another
+    operator runs in the worker: only one such object is held at a time.
+    """
+    if (make, *args) not in _held:
+        _held.clear()
+        _held[(make, *args)] = make(*args)
+    return _held[(make, *args)]
+
+
+def free_worker() -> None:
+    """Drop what an operator before has left in this Python worker."""
+    _held.clear()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that the table does not use yet, in any case."""
     taken = {c.lower() for c in df.columns}
