@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.tools import free_name, stored
+from gridlens.llm.tools import free_name, free_worker, stored
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -118,6 +118,7 @@ def _signed(rows: DataFrame, words: int) -> DataFrame:
     """Per row its class (a hash of its set of n-grams), MinHash signature and hashed bands; null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             found = [_set_keys(ngram_set(row.values.to_numpy(), words)) for row in batch.column(1)]
             columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64())))]
@@ -185,6 +186,7 @@ def _linked(units: DataFrame, words: int, threshold: float, tolerance: float) ->
             yield class_, n, top(class_)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         unit, rows, found = None, [], []
         for batch in batches:
             hashes = batch.column("words")

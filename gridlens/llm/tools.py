@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridlens.session import checkpoint_root
@@ -37,8 +38,9 @@ def held_by_worker(make: Callable, *args) -> Any:
 
 
 def free_worker() -> None:
-    """Drop what an operator before has left in this Python worker."""
+    """Drop what an operator before has left in this Python worker, and return free Arrow memory."""
     _held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def free_name(df: DataFrame, name: str) -> str:
