@@ -28,6 +28,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,33 +158,45 @@ def joined(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _compressed(raw: Column) -> Column:
+    """The bytes as a zstandard frame, so that shuffles of whole texts stay small."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor()
+        return pa.array([compressor.compress(text.as_py()) for text in texts], pa.binary())
+
+    return compress(raw)
+
+
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            ids, rows, found = [], [], []
+            rows, found = [], []
             for row, doc, text, copied in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
                 if copied or doc is None:
                     continue
-                raw = np.frombuffer(text.as_py(), np.uint8)
+                raw = np.frombuffer(expand(text.as_py()), np.uint8)
                 for start in range(0, len(raw) - length + 1, 1 << 24):  # positions have 28 bits
                     anchor, first, count = anchored_runs(raw[start : start + (1 << 24) + length - 1], length, ANCHOR)
                     found.append((anchor, (first + start) << 8 | count))
-                    ids.append(np.full(len(anchor), doc))
                     rows.append(np.full(len(anchor), row))
             if found:
-                columns = [np.concatenate(c) for c in ([f[0] for f in found], ids, rows, [f[1] for f in found])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "id", "row", "run"])
+                columns = [np.concatenate(c) for c in ([f[0] for f in found], rows, [f[1] for f in found])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "row", "run"])
 
-    return texts.mapInArrow(scan, "anchor long, id long, row long, run long")
+    return texts.mapInArrow(scan, "anchor long, row long, run long")
 
 
 def _stretches(marked: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for row, doc, text, runs in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), batch.column(4), strict=True):
                 if not runs.is_valid:
                     continue
-                raw, anchors, places = text.as_py(), runs.values.field("anchor"), runs.values.field("run").to_numpy()
+                raw, anchors, places = expand(text.as_py()), runs.values.field("anchor"), runs.values.field("run").to_numpy()
                 starts, ends = (places >> 8).tolist(), ((places >> 8) + (places & 255) + length - 1).tolist()
                 parts = pa.array([raw[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
                 columns = [anchors, *(pa.array(c, pa.int64()) for c in ([doc] * len(starts), [row] * len(starts), starts)), parts]
@@ -239,24 +252,25 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         raise ValueError(f"length must be from {ANCHOR + 1} to 255")
     row = F.xxhash64("id", "digest").alias("row")  # tells texts apart that share an id
     source = (
-        docs.select(F.col(id_col).cast("long").alias("id"), _utf8(F.col(text_col)).alias("raw"), text_digest(F.col(text_col)).alias("digest"))
+        docs.select(F.col(id_col).cast("long").alias("id"), _compressed(_utf8(F.col(text_col))).alias("raw"), text_digest(F.col(text_col)).alias("digest"))
         .select(row, "id", "raw")
         .repartition("row")
         .join(_later_copies(docs, id_col, text_col).select(row, F.lit(True).alias("copied")), "row", "left")
     )
     # Texts are shuffled once: each use has the same columns and rows.
     same = Window.partitionBy("anchor")
-    anchors = _anchors(source, length).withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same)})
+    anchors = _anchors(source, length).withColumns({"least": F.min("row").over(same), "most": F.max("row").over(same)})
     runs = anchors.filter("least < most").groupBy("row").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
     stretches = _stretches(source.join(runs, "row", "left").select("row", "id", "raw", "copied", "runs"), length)
     spans = _spans(stretches.repartition("anchor").sortWithinPartitions("anchor"), length)
     removed = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for text, copied, spans in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                raw = text.as_py()
+                raw = expand(text.as_py())
                 whole = copied and len(raw) >= length
                 gone = [(0, len(raw))] if whole else joined((s["first"], s["end"]) for s in spans or ())
                 edges = [0, *(x for span in gone for x in span), len(raw)]
