@@ -4,9 +4,12 @@ Vectors are dealt into shards of a bounded number of rows.  Each shard
 builds a directed graph: starting from random edges, a greedy search for
 every vector proposes neighbours, and pruning keeps a candidate only if no
 kept neighbour is much closer to it (by the factor ``alpha``), so that the
-few edges of a vector lead in different directions.  Queries are searched
-in blocks against every shard with a beam, and the best of all shards are
-scored exactly.
+few edges of a vector lead in different directions.  Vectors in a dense
+cluster may still keep edges within it only, so a search starts from the
+closest of many vectors spread over the shard, and those that a search for
+themselves does not find become starts until none is left out.  Queries are
+searched in blocks against every shard with a beam, and the best of all
+shards are scored exactly.
 
 Defined cases: vectors that are null, empty, zero, or hold a null or
 non-finite component take no part.  Equal vectors are indexed once and
@@ -31,6 +34,10 @@ QUERY_BLOCK = 2_000
 DEGREE = 24
 BEAM = 64
 ALPHA = 1.2
+#: Vectors of a shard per random start of its searches.
+VECTORS_PER_START = 50
+#: Similarities of unit vectors that differ by less are equal in single precision.
+ROUNDING = 1e-6
 
 
 def usable(vector: Column) -> Column:
@@ -46,9 +53,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def beam_search(
-    vectors: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int
+    vectors: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each query the closest vectors met from ``start``: (positions, similarities), best first.
+    """For each query the closest vectors met from its closest ``starts``: (positions, similarities), best first.
 
     All queries advance together, each from its best vector not yet
     expanded, until every beam holds expanded vectors only.  Unused places
@@ -58,7 +65,10 @@ def beam_search(
     ids = np.full((n, beam), -1, np.int64)
     near = np.full((n, beam), -np.inf, np.float32)
     seen = np.ones((n, beam), bool)
-    ids[:, 0], near[:, 0], seen[:, 0] = start, queries @ vectors[start], False
+    first = queries @ vectors[starts].T
+    best = np.argsort(-first, axis=1, kind="stable")[:, :beam]
+    ids[:, : best.shape[1]], near[:, : best.shape[1]] = starts[best], np.take_along_axis(first, best, 1)
+    seen[:, : best.shape[1]] = False
     while (live := np.flatnonzero(~seen.all(axis=1))).size:
         at = np.argmin(seen[live], axis=1)  # beams are sorted, so the first open place is the best
         seen[live, at] = True
@@ -96,15 +106,15 @@ def robust_prune(vectors: np.ndarray, own: np.ndarray, candidates: np.ndarray, d
     return kept
 
 
-def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, alpha: float = ALPHA) -> tuple[np.ndarray, int]:
-    """Edges (one row of positions per vector) and the vector that searches start from."""
+def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, alpha: float = ALPHA) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (one row of positions per vector) and the vectors that searches start from."""
     n, random = len(vectors), np.random.default_rng(0)
-    start = int(np.argmax(vectors @ vectors.mean(axis=0)))
+    starts = random.choice(n, -(-n // VECTORS_PER_START), replace=False)
     edges = random.integers(0, n, (n, degree))
     for relax in (1.0, alpha):
         order = random.permutation(n)
         for some in np.array_split(order, max(1, n // 1000)):
-            met, _ = beam_search(vectors, edges, start, vectors[some], beam)
+            met, _ = beam_search(vectors, edges, starts, vectors[some], beam)
             edges[some] = robust_prune(vectors, some, np.concatenate([met, edges[some]], axis=1), degree, relax)
             # Reverse edges: the targets choose again among their own and the new neighbours.
             source, target = np.repeat(some, degree), edges[some].ravel()
@@ -119,7 +129,20 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, alp
                 now = (place >= round_) & (place < round_ + degree)
                 new[np.searchsorted(own, target[now]), place[now] - round_] = source[now]
                 edges[own] = robust_prune(vectors, own, np.concatenate([edges[own], new], axis=1), degree, relax)
-    return edges, start
+    lost = _not_found(vectors, edges, starts, np.arange(n), beam)
+    while len(lost):
+        starts = np.concatenate([starts, lost[::8]])
+        lost = _not_found(vectors, edges, starts, np.delete(lost, np.s_[::8]), beam)
+    return edges, starts
+
+
+def _not_found(vectors: np.ndarray, edges: np.ndarray, starts: np.ndarray, own: np.ndarray, beam: int) -> np.ndarray:
+    """Those of ``own`` that a search for themselves misses, unless it fills its beam with equally close ones."""
+    missed = [own[:0]]
+    for some in np.array_split(own, max(1, len(own) // 1000)):
+        met, near = beam_search(vectors, edges, starts, vectors[some], beam)
+        missed.append(some[~(met == some[:, None]).any(axis=1) & (near[:, -1] < 1 - ROUNDING)])
+    return np.concatenate(missed)
 
 
 def nearest_neighbours(
@@ -161,17 +184,17 @@ def nearest_neighbours(
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(shard["vector"].to_numpy())
-        edges, start = build_graph(_unit(points), beam=beam)
+        edges, starts = build_graph(_unit(points), beam=beam)
         return pd.DataFrame(
             {
-                "length": shard["length"].iloc[:1].to_numpy(), "shard": shard["shard"].iloc[:1].to_numpy(), "start": [start],
+                "length": shard["length"].iloc[:1].to_numpy(), "shard": shard["shard"].iloc[:1].to_numpy(), "starts": [starts],
                 "points": [points.tobytes()], "edges": [edges.astype("<i4").tobytes()], "ids": [list(shard["ids"])],
             }
         )
 
     graphs = stored(
         indexed.groupBy("length", "shard").applyInPandas(
-            build, "length int, shard long, start long, points binary, edges binary, ids array<array<long>>"
+            build, "length int, shard long, starts array<long>, points binary, edges binary, ids array<array<long>>"
         )
     )
     blocks = queries.groupBy("length", "shard", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
@@ -182,7 +205,7 @@ def nearest_neighbours(
                 points = np.frombuffer(row.points).reshape(-1, row.length)
                 edges = np.frombuffer(row.edges, "<i4").reshape(len(points), -1)
                 asked = np.stack([q["vector"] for q in row.queries])
-                met, _ = beam_search(_unit(points), edges, row.start, _unit(asked), beam)
+                met, _ = beam_search(_unit(points), edges, row.starts, _unit(asked), beam)
                 yield _best(asked, [q["id"] for q in row.queries], points, row.ids, met[:, : 4 * k], k)
 
     found = graphs.join(blocks, ["length", "shard"]).mapInPandas(search, "query_id long, id long, score double")

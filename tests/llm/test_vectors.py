@@ -23,6 +23,19 @@ def test_recall_and_exact_scores(spark):
     assert hits / 150 >= 0.9
 
 
+def test_recall_beside_a_dense_cluster(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(2400, 64))
+    vectors[:800] = vectors[0] + 0.02 * random.normal(size=(800, 64))
+    vectors = vectors.astype(np.float32)
+    got = nearest_neighbours(_table(spark, vectors.tolist()), F.col("vec_id") % 20 == 0).collect()
+    wide = vectors.astype(float)
+    wide /= np.linalg.norm(wide, axis=1, keepdims=True)
+    for queries in (range(0, 800, 20), range(800, 2400, 20)):  # inside and outside the cluster
+        near = {q: set(np.argsort(-(wide @ wide[q]))[1:6].tolist()) for q in queries}
+        assert sum(r.id in near[r.query_id] for r in got if r.query_id in near) >= 0.95 * 5 * len(queries)
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     bad = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     table = _table(spark, [[1.0, 0.0]] * 200 + [[0.0, 1.0]] + bad)
