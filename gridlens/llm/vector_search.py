@@ -13,7 +13,8 @@ shards are scored exactly.
 
 Defined cases: vectors that are null, empty, zero, or hold a null or
 non-finite component take no part.  Equal vectors are indexed once and
-stand for their smallest ids, as many as a result can need.  A query never
+stand for their smallest ids, as many as a result can need.  Rows that repeat
+both id and vector count as one.  A query never
 finds its own id.  Only vectors of the same length are compared.  Equal
 scores go to the smaller id.
 """
@@ -162,6 +163,7 @@ def nearest_neighbours(
     by_vector = Window.partitionBy("vector").orderBy("id")
     distinct = stored(
         rows.select("id", "vector")
+        .distinct()  # a repeated row takes one place
         .withColumn("copy", F.row_number().over(by_vector))
         .filter(F.col("copy") <= k + 1)
         .groupBy("vector")
@@ -176,6 +178,7 @@ def nearest_neighbours(
     indexed = distinct.withColumn("shard", F.pmod(F.xxhash64(F.element_at("ids", 1)), shard_count))
     queries = (
         rows.filter("asks")
+        .distinct()
         .withColumn("length", F.size("vector"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), (shard_count - 1).cast("long"))))
         .withColumn("block", F.pmod(F.hash("id"), F.lit(max(1, -(-sum(counts.values()) // (50 * QUERY_BLOCK))))))

@@ -44,3 +44,9 @@ def test_copies_ties_and_unusable_vectors(spark):
         (0, 1), (0, 2), (0, 3), (0, 4), (0, 5), (3, 0), (3, 1), (3, 2), (3, 4), (3, 5), *((200, i) for i in range(5)),
     ]
     assert nearest_neighbours(_table(spark, bad), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    table = _table(spark, [[1.0, 0.0]] * 12 + [[0.0, 1.0]], [1] * 9 + [2, 3, 4, 5])
+    got = nearest_neighbours(table, F.col("vec_id").isin(1, 5), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.id) for r in got] == [(1, 2), (1, 3), (1, 4), (5, 1), (5, 2), (5, 3)]
