@@ -1,15 +1,16 @@
-"""Remove blocks of lines that occur elsewhere in the corpus.
-
-A document's lines are cut into chunks where a rolling hash over the last
-two line hashes hits a target, so boundaries depend on the lines around
-them and not on their position: a shared passage gives the same chunks in
-every document.  Chunks of several lines whose hash occurs more than once
-are compared by their text; of equal ones, that of the smallest id (and
-first line) stays and the others are removed.
-
-Defined cases: a null text stays null and has no lines.  Chunks of one
-line are never removed.  Rows that repeat both id and text count as one
-document, and null ids come first.  All columns are kept as they are.
+"""Remove passages of lines that occur elsewhere in the corpus.
+
+Every two adjacent lines are compared, wherever they stand, by the SHA-256
+digest of their text.  Where they occur more than once, those of the
+smallest id (and first line) stay and the others are removed.  A passage
+of two lines or more that an earlier document has is thus removed whole,
+whatever surrounds it, and every distinct line stays somewhere.
+
+Defined cases: a null text stays null and has no lines.  Empty lines count
+as lines.  A single line that is repeated among others stays.  Two lines
+that overlap their own first occurrence, as in three equal lines, stay.
+Rows that repeat both id and text count as one document, and null ids come
+first.  All columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -17,33 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.tools import free_name, stored
-
-#: Lines per chunk, on average, beyond the one that every chunk has.
-MEAN_LINES = 3
-
-
-def _chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per chunk of several lines: row, first and last line, hash."""
-    hashed = docs.filter(F.contains(text_col, F.lit("\n"))).select(
-        _row(id_col, text_col).alias("row"),
-        F.transform(F.split(text_col, "\n", -1), lambda line: F.xxhash64(line)).alias("hashes"),
-    )
+from gridlens.llm.exact_dedup import text_digest
+from gridlens.llm.tools import free_name
 
-    def is_cut(i):
-        rolling = F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i))
-        return (i == F.size("hashes") - 1) | ((i > 0) & (F.pmod(rolling, F.lit(MEAN_LINES)) == 0))
 
-    cut = hashed.select("row", "hashes", F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), is_cut).alias("cuts"))
-    chunk = F.transform(
-        "cuts",
-        lambda last, k: F.struct(F.when(k == 0, 0).otherwise(F.get("cuts", k - 1) + 1).alias("first"), last.alias("last")),
-    )
-    return (
-        cut.select("row", "hashes", F.explode(chunk).alias("chunk"))
-        .filter("chunk.last > chunk.first")
-        .select("row", "chunk", F.xxhash64(F.expr("slice(hashes, chunk.first + 1, chunk.last - chunk.first + 1)")).alias("hash"))
+def _pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per two adjacent lines: row, place of the first of them, digest."""
+    split = docs.filter(F.contains(text_col, F.lit("\n"))).select(
+        _row(id_col, text_col).alias("row"), F.split(text_col, "\n", -1).alias("lines")
     )
+    following = F.slice("lines", F.lit(2), F.size("lines") - 1)
+    both = F.zip_with(F.slice("lines", F.lit(1), F.size("lines") - 1), following, lambda a, b: text_digest(F.concat_ws("\n", a, b)))
+    return split.select("row", F.posexplode(both).alias("place", "digest"))
 
 
 def _row(id_col: str, text_col: str):
@@ -52,38 +38,26 @@ def _row(id_col: str, text_col: str):
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without repeated chunks, with n_lines and n_removed (lines before, and removed)."""
-    chunks = stored(_chunked(docs, id_col, text_col).distinct())
-    repeated = chunks.groupBy("hash").count().filter("count > 1").select("hash")
-    wanted = chunks.join(repeated, "hash").groupBy("row").agg(F.collect_list(F.struct("chunk", "hash")).alias("wanted"))
-
-    row, lines = free_name(docs, "row"), F.split(F.col(text_col), "\n", -1)
-    texts = docs.select(_row(id_col, text_col).alias("row"), lines.alias("lines")).join(wanted, "row")
-    chunk_text = F.expr("array_join(slice(lines, w.chunk.first + 1, w.chunk.last - w.chunk.first + 1), '\n')")
-    candidates = stored(
-        texts.select("row", "lines", F.explode("wanted").alias("w"))
-        .select("row", "w.chunk", "w.hash", chunk_text.alias("chunk_text"))
-        .distinct()
+    """The documents without repeated passages, with n_lines and n_removed (lines before, and removed)."""
+    pairs, at = _pairs(docs, id_col, text_col), F.struct("row", "place")
+    first = (
+        pairs.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).filter("first <> last").drop("last")
     )
-    kept = (
-        candidates.groupBy("hash", "chunk_text")
-        .agg(F.min(F.struct("row", "chunk")).alias("kept"), F.count("*").alias("copies"))
-        .filter("copies > 1")
+    overlaps = (F.col("row") == F.col("first.row")) & (F.col("place") < F.col("first.place") + 2)
+    removed = pairs.join(first, "digest").filter(~overlaps).groupBy("row").agg(F.collect_set("place").alias("places"))
+
+    row, gone, lines = (free_name(docs, name) for name in ("row", "removed", "lines"))
+    both = F.array_union("places", F.transform("places", lambda place: place + 1))
+    marked = (
+        docs.withColumn(row, _row(id_col, text_col))
+        .join(removed.select(F.col("row").alias(row), both.alias(gone)), row, "left")
+        .withColumn(lines, F.split(F.col(text_col), "\n", -1))
     )
-    removed = (
-        candidates.join(kept, ["hash", "chunk_text"])
-        .filter(F.struct("row", "chunk") != F.col("kept"))
-        .groupBy("row")
-        .agg(F.collect_list("chunk").alias("removed"))
-    )
-
-    gone = free_name(docs, "removed")
-    marked = docs.withColumn(row, _row(id_col, text_col)).join(removed.toDF(row, gone), row, "left")
-    stays = F.filter(lines, lambda _, i: ~F.exists(F.col(gone), lambda c: i.between(c["first"], c["last"])))
-    n_removed = F.aggregate(F.col(gone), F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
-    new_text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(stays, "\n"))
+    stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    left = F.array_join(F.transform(stays, lambda place: F.get(lines, place)), "\n")
+    new_text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(left)
     return marked.select(
         *[new_text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.size(lines), F.lit(0)).alias(free_name(docs, "n_lines")),
-        F.coalesce(n_removed, F.lit(0)).alias(free_name(docs, "n_removed")),
+        F.coalesce(F.size(gone), F.lit(0)).alias(free_name(docs, "n_removed")),
     )

@@ -97,6 +97,19 @@ def test_repeated_lines_keep_the_first_block(spark):
         assert [line for line in texts[i].split("\n") if line in left] == [line for line in left if line]
 
 
+def test_repeated_lines_are_removed_whole(spark):
+    shared = {n: [prose(100 * n + i, 8) for i in range(n)] for n in (2, 3, 4, 12)}
+    texts = []
+    for i in range(40):  # each passage in the middle of ten different documents
+        texts.append("\n".join([prose(3000 + i), *shared[(2, 3, 4, 12)[i % 4]], prose(4000 + i)]))
+    texts += ["\n".join(["a", "b"] * 3 + ["c"] * 4), "\n".join(prose(9000 + i % 4999, 2) for i in range(30_000))]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    for i in range(40):
+        assert got[i].text == (texts[i] if i < 4 else f"{prose(3000 + i)}\n{prose(4000 + i)}")
+        assert got[i].n_removed == (0 if i < 4 else (2, 3, 4, 12)[i % 4])
+    assert got[40].text == "a\nb\nc\nc" and got[41].n_removed >= 25_000
+
+
 def test_repeated_lines_with_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS + ["x\ny\nz", "x\ny\nz"], [None] * len(ODD_TEXTS) + [1, 1])
     got = line_dedup.drop_repeated_lines(docs)
