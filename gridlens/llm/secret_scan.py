@@ -1,12 +1,13 @@
 """Find secrets in texts: known patterns, and strings that do not compress.
 
 Three patterns are always reported: values assigned to a credential name,
-access key ids, and long hexadecimal runs.  Beyond those, a long token with
-letters and digits that follows a sensitive word is a candidate, and is
-reported when it is new to its surroundings: zstandard, primed with a
-dictionary of common identifiers, compresses the surrounding text with and
-without the token, and the extra bytes per byte of the token show whether
-it is made of known parts (a name, a path) or of random characters.
+access key ids, and long hexadecimal runs.  Beyond those, a long token that
+follows a sensitive word, or adjoins such a token as the lines of a private
+key do, is a candidate, and is reported when it is new to its surroundings:
+zstandard, primed with a dictionary of common identifiers, compresses the
+surrounding text with and without the token.  The extra bytes, as a share of
+what a random string of the same length and alphabet adds there, show
+whether it is made of known parts (a name, a path) or of random characters.
 
 Defined cases: a null or empty text has no spans.  Repeated rows and null
 ids are scanned like others.  Positions count code points, end exclusive.
@@ -14,7 +15,9 @@ ids are scanned like others.  Positions count code points, end exclusive.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,8 +43,19 @@ SENSITIVE = (
 )
 SENSITIVE_REACH = 40
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: What may stand between two lines of one secret, also where line ends are written as escapes.
+JOINT = re.compile(r"(?:\\[nrt]|[^A-Za-z0-9]){1,40}")
+#: The start of a private key, with its header lines.
+KEY_START = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*(?:[A-Za-z-]+: [^\n]*\n\s*)*")
+#: A last line too short to be a candidate, after a full line of a wrapped secret.
+TAIL = re.compile(r"""["',+\s]*(?:\n|\\n)["'\s]*(?!-----)([A-Za-z0-9+/_=-]{1,15})(?![A-Za-z0-9+/_=-])(?=["',;]*\s*(?:\n|\\[nr]|\Z))""")
+PLAIN = re.compile(r"[A-Za-z]?[a-z]*|[A-Z]+|[0-9]+")
+FULL_LINE = 48
 SURROUNDINGS = 160
-MIN_NOVELTY = 0.95
+#: Least share of a random string's cost; random tokens come to about 1, joined words to about 0.65.
+MIN_NOVELTY = 0.75
+#: Random strings that a token is compared with; their mean varies less.
+RANDOM_STRINGS = 4
 
 #: Parts of identifiers that are common in code and configuration.
 IDENTIFIERS = (
@@ -61,13 +75,33 @@ IDENTIFIERS = (
     "version volume warning web webhook worker workspace write www 0123456789 2023 2024 2025 v1 v2"
 )
 
-_LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
+#: Always among the surroundings, so that letters cost what they do in ordinary words also where little text is around.
+ORDINARY = (
+    "when the morning fog had lifted, several fishermen rowed across the bay to mend their nets; children followed along "
+    "the shore, laughing and gathering smooth pebbles, while an old carpenter quietly finished another wooden bench. "
+    "nobody hurried, because the market would not begin before noon and the bakery still smelled of warm bread, "
+    "cinnamon and roasted almonds. by evening the square was crowded again with musicians, visitors and neighbours."
+)
+
+_LETTER = re.compile("[A-Za-z]")
+_ALPHABETS = (string.digits + "abcdef", string.digits + "ABCDEF")
 _TOKEN_BYTES = bytes(
     120 if chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_=-") else 32 for b in range(256)
 )
 _HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
 
+def random_like(token: str) -> list[str]:
+    """Random strings of the token's length and alphabet; the same for the same token."""
+    used = set(token)
+    alphabet = next((a for a in _ALPHABETS if used <= set(a)), None)
+    if alphabet is None:
+        kinds = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+        alphabet = "".join(k for k in kinds if not used.isdisjoint(k)) + "".join(sorted(used & set("+/_=-")))
+    draw = random.Random(token)
+    return ["".join(draw.choices(alphabet, k=len(token))) for _ in range(RANDOM_STRINGS)]
+
+
 class NoveltyScanner:
     """Spans of one text after another; holds the primed compressor."""
 
@@ -77,10 +111,10 @@ class NoveltyScanner:
         self._min_novelty = min_novelty
 
     def novelty(self, before: str, token: str, after: str) -> float:
-        """Compressed bytes that the token adds, per byte of the token."""
-        around, whole = (before + after).encode(), (before + after + token).encode()
-        extra = len(self._compressor.compress(whole)) - len(self._compressor.compress(around))
-        return extra / len(token)
+        """Compressed bytes that the token adds, as a share of what random strings like it add."""
+        around = (ORDINARY + before + after).encode("utf-8", "replace")
+        alone, own, *others = (len(self._compressor.compress(around + t.encode())) for t in ("", token, *random_like(token)))
+        return (own - alone) / max(1, sum(others) / len(others) - alone)
 
     def spans(self, text: str) -> list[tuple[int, str, int]]:
         """(start, kind, end) of every secret, by start, then kind."""
@@ -93,17 +127,25 @@ class NoveltyScanner:
         if b"x" * 24 in raw.translate(_HEX_BYTES):
             found += [(m.start(), "hex", m.end()) for m in HEX_RUN.finditer(text)]
         if any(word in lowered for word in SENSITIVE) and b"x" * 16 in raw.translate(_TOKEN_BYTES):
-            known = list(found)
+            known, sensitive_to = list(found), -1
+            key_starts = {m.end() for m in KEY_START.finditer(text)} if "PRIVATE KEY" in text else ()
             for m in CANDIDATE.finditer(text):
                 start, end = m.span()
-                if any(s < end and start < e for s, _, e in known) or not (_LETTER.search(m[0]) and _DIGIT.search(m[0])):
-                    continue
                 context = text[max(0, start - SENSITIVE_REACH) : start].lower()
-                if not any(word in context for word in SENSITIVE):
+                adjoins = sensitive_to >= 0 and JOINT.fullmatch(text, sensitive_to, start)
+                if not (adjoins or start in key_starts or any(word in context for word in SENSITIVE)):
+                    continue
+                sensitive_to = end
+                if not _LETTER.search(m[0]):
                     continue
-                before, after = text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS]
-                if self.novelty(before, m[0], after) >= self._min_novelty:
+                if not any(s < end and start < e for s, _, e in known):
+                    before, after = text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS]
+                    if self.novelty(before, m[0], after) < self._min_novelty:
+                        continue
                     found.append((start, "novel", end))
+                tail = TAIL.match(text, end) if end - start >= FULL_LINE else None
+                if tail and (not PLAIN.fullmatch(tail[1]) or "-----END" in text[tail.end() : tail.end() + 12]):
+                    found.append((tail.start(1), "novel", tail.end(1)))
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
