@@ -242,14 +242,29 @@ def near_duplicates(
 
     n_links counts the other documents whose similarity reaches the threshold.
     """
+    return _classed(docs, id_col, text_col, words, threshold, tolerance).select(
+        F.col("row.id").alias(id_col), F.coalesce("first.id", "row.id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+
+
+def _row(id_: Column, text: Column) -> Column:
+    """Identifies a document also where ids are null or repeated."""
+    return F.struct(id_.cast("long").alias("id"), F.xxhash64(text).alias("text"))
+
+
+def _classed(
+    docs: DataFrame, id_col: str, text_col: str, words: int = WORDS, threshold: float = THRESHOLD, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Per document its row, the first row of its class (smallest id, null ids last) and n_links; null without words."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    row = F.struct("id", F.xxhash64("text").alias("text")).alias("row")
+    row = _row(F.col("id"), F.col("text")).alias("row")
+    in_order = F.struct(F.col("row.id").isNull().alias("no_id"), F.col("row.id").alias("id"), F.col("row.text").alias("text"))
     signed = stored(_signed(source.select(row, word_hashes(F.col("text")).alias("words")), words))
     # A class is a set of n-grams; one row stands for it.
     classes = stored(
         signed.filter("class IS NOT NULL")
         .groupBy("class")
-        .agg(F.min("row").alias("row"), F.min("row.id").alias("least_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+        .agg(F.min("row").alias("row"), F.min(in_order).alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     )
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("class").alias("group"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -283,23 +298,26 @@ def near_duplicates(
     roots = components(links.select(F.col("class").alias("a"), F.col("root").alias("b")))
     totals = links.groupBy("class").agg(F.sum("links").alias("links"))
     named = stored(
-        classes.select("class", "copies", "least_id")
+        classes.select("class", "copies", "first")
         .join(totals, "class", "left")
         .join(roots, F.col("class") == F.col("node"), "left")
-        .select("class", "least_id", F.coalesce("root", "class").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        .select("class", "first", F.coalesce("root", "class").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
-    names = named.groupBy("root").agg(F.min("least_id").alias("class_id"))
+    names = named.groupBy("root").agg(F.min("first").alias("first"))
     return (
-        signed.select("row.id", "class")
-        .join(named.join(names, "root").select("class", "class_id", "n_links"), "class", "left")
-        .select(
-            F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-        )
+        signed.select("row", "class")
+        .join(named.drop("first").join(names, "root").select("class", "first", "n_links"), "class", "left")
+        .select("row", "first", "n_links")
     )
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The documents without near-duplicates: the smallest id of each class stays; columns as they are."""
+    """The documents without near-duplicates: the smallest id of each class stays; columns as they are.
+
+    Texts that share an id are told apart, and null ids come last.  Rows that
+    repeat both id and text count as one document.
+    """
     name = free_name(docs, "dropped")
-    dropped = near_duplicates(docs, id_col, text_col, **settings).filter(F.col("class_id") != F.col(id_col))
-    return docs.join(dropped.select(F.col(id_col).alias(name)), F.col(id_col) == F.col(name), "left_anti")
+    first = F.struct(F.col("first.id").alias("id"), F.col("first.text").alias("text"))
+    dropped = _classed(docs, id_col, text_col, **settings).filter(F.col("first").isNotNull() & (F.col("row") != first))
+    return docs.join(dropped.select(F.col("row").alias(name)), _row(F.col(id_col), F.col(text_col)) == F.col(name), "left_anti")

@@ -78,6 +78,13 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == near_dedup.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_where_ids_are_null_or_shared(spark):
+    a, b = prose(31, 80), prose(32, 80)
+    docs = documents(spark, [a, a + " end", prose(33), b, b + " end", b + " close"], [1, 7, 7, None, None, None])
+    kept = [r.text for r in near_dedup.keep_one_of_each(docs).collect()]
+    assert len(kept) == 3 and {a, prose(33)} < set(kept)
+
+
 def test_posterior_rule_rarely_drops_a_similar_pair():
     needed, random_ = near_dedup.least_matches(0.8, 1e-4), np.random.default_rng(1)
     matches = random_.random((20_000, near_dedup.HASHES)) < 0.8
