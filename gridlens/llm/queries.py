@@ -18,6 +18,7 @@ from gridlens.llm import (
     packing,
     repeated_strings,
     secret_scan,
+    sequence_packing,
     sharding,
     vector_search,
 )
@@ -25,6 +26,7 @@ from gridlens.llm.tools import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +113,9 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     """What is left of each document without strings of 50 bytes that an earlier one has."""
     found = repeated_strings.drop_repeated_strings(documents(spark, tables_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document stands when documents fill as few sequences as possible."""
+    packed = sequence_packing.pack_into_fewest(documents(spark, tables_dir), tokenizer_file(BYTE_TOKENIZER))
+    return packed.drop("ids")
