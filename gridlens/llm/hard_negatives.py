@@ -139,7 +139,7 @@ def mine_hard_negatives(
 
     def paired(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """One copy of each row for every block that it has to meet."""
-        dealt = table.withColumn(own, F.pmod("row", F.lit(blocks)))
+        dealt = table.withColumn(own, F.pmod("row", F.lit(blocks)).cast("int"))  # both sides need keys of one type
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("length", "row_block", "anchor_block")
 
     def against_all(anchors: DataFrame, find, schema: str) -> DataFrame:

@@ -35,10 +35,14 @@ def test_equals_brute_force(spark, block):
     rows += [(700 + i, [0.5] * 3, i % 2, None, None) for i in range(9)]  # another length
     odd = [(900, None, 1), (910, [None, 1.0], 1), (920, [float("nan")] * 8, 1), (930, [float("inf")] * 8, 1), (940, vectors[0], None), (None, vectors[0], 1)]
     table = spark.createDataFrame(rows + rows[:20] + [(*r, "own", 1) for r in odd], SCHEMA)
-    got = mine_hard_negatives(table, F.col("vec_id") % 10 == 0, block_rows=block, block_anchors=block // 4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # blocks are spread as in a large table
+    try:
+        got = mine_hard_negatives(table, F.col("vec_id") % 10 == 0, block_rows=block, block_anchors=block // 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     whole = [(i, [math.floor(256 * x) for x in v], label) for i, v, label, *_ in rows]
     wanted = brute_force(whole, [r for r in whole if r[0] % 10 == 0])
-    assert len(wanted) > 200 and sorted(map(tuple, got.collect())) == sorted(wanted)
+    assert len(wanted) > 200 and sorted(map(tuple, got)) == sorted(wanted)
 
 
 def test_nothing_to_compare_and_too_long_vectors(spark):
