@@ -7,6 +7,7 @@ from gridlens.functions.parsing import (
     strict_double,
     time_is_valid,
     time_of_day,
+    utc_date,
 )
 from gridlens.functions.hashing import key_hash
 
@@ -18,4 +19,5 @@ __all__ = [
     "strict_double",
     "time_is_valid",
     "time_of_day",
+    "utc_date",
 ]

@@ -136,3 +136,8 @@ def time_of_day(ts, grain: str = "second") -> Column:
     if grain == "hour":
         return F.concat(F.substring(text, 1, 2), F.lit(":00:00"))
     return text
+
+
+def utc_date(instant) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(instant)) / 86_400_000_000).cast("int"))

@@ -13,20 +13,23 @@ any order, or the same batch twice, gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import schema as S
+from gridlens.functions.parsing import utc_date
 from gridlens.sources.days import DayTable
 
 _WINNER_ORDER = ("received_at", "file_id", "line_no")
 
 
-def _latest(df: DataFrame) -> DataFrame:
+def _latest(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     winner = F.max(F.struct(*_WINNER_ORDER, *S.MEASURES)).alias("w")
-    return df.groupBy(*S.READING_KEYS).agg(winner).select(
+    return df.groupBy(*by, *S.READING_KEYS).agg(winner).select(
+        *by,
         "meter_id",
         "ts",
         *[F.col(f"w.{m}").alias(m) for m in S.MEASURES],
@@ -36,17 +39,20 @@ def _latest(df: DataFrame) -> DataFrame:
     )
 
 
-def current_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame, files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (meter_id, ts) with the values of its latest delivery.
 
+    With ``by``, columns of ``files``, there is one such row for each of
+    their values, as if each were a delivery log of its own.
+
     ``readings`` are parsed readings with a valid ``ts``; repeated copies
     of a line may be present and do not change the result.  Lines whose
     file is missing from ``files`` are left out (inner join).  Spark picks
     the join strategy from the delivery log's size: a broadcast while it
     is small, a sort-merge join on file_id beyond that.
     """
-    stamped = readings.join(files.select("file_id", "received_at"), "file_id", "inner")
-    return _latest(stamped)
+    stamped = readings.join(files.select("file_id", "received_at", *by), "file_id", "inner")
+    return _latest(stamped, by)
 
 
 def merge_current(*tables: DataFrame) -> DataFrame:
@@ -58,6 +64,32 @@ def merge_current(*tables: DataFrame) -> DataFrame:
     return _latest(union)
 
 
+def voltage_restatements(readings: DataFrame, files: DataFrame, days_open: int = 2) -> DataFrame:
+    """Each day's mean voltage as first published, and as it is now.
+
+    The first figure counts the files received within ``days_open`` days
+    (UTC) of the day's start, so a value that a later file replaced still
+    stands in it.  Both winners of a reading come from one aggregate, and
+    readings are shuffled once.  Columns: date, first_avg_voltage,
+    first_readings, final_avg_voltage, final_readings; a day whose readings
+    all came later has no first ones.
+    """
+    day = F.col("ts").cast("date")
+    delivered = F.struct(*_WINNER_ORDER, "voltage")
+    in_time = utc_date("received_at") < F.date_add(day, days_open)
+    winners = (
+        readings.join(files.select("file_id", "received_at"), "file_id")
+        .groupBy(*S.READING_KEYS)
+        .agg(F.max(delivered).alias("final"), F.max(F.when(in_time, delivered)).alias("first"))
+    )
+    return winners.groupBy(day.alias("date")).agg(
+        F.avg("first.voltage").alias("first_avg_voltage"),
+        F.count("first").alias("first_readings"),
+        F.avg("final.voltage").alias("final_avg_voltage"),
+        F.count("final").alias("final_readings"),
+    )
+
+
 def with_day(df: DataFrame) -> DataFrame:
     """Add ``date``, the calendar day of ``ts``, first."""
     return df.select(F.col("ts").cast("date").alias("date"), *df.columns)
@@ -93,24 +125,71 @@ def current_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, S.CURRENT_READINGS)
 
 
-def upsert_by_day(spark: SparkSession, batch: DataFrame, path: str) -> list[dt.date]:
+#: How a merge changed a reading, as stored beside it in the merged days.
+_CHANGE = T.StructType([T.StructField("change", T.StringType())])
+
+
+def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two tables with one row per reading as one, the latest delivery winning.
+
+    ``change`` is added, changed (other values, NULL being equal only to
+    NULL), replaced (delivered again with the values it had) or kept.
+    """
+    values = [c for c in S.CURRENT_READINGS.fieldNames() if c not in S.READING_KEYS]
+    order = F.struct(*_WINNER_ORDER, *[c for c in values if c not in _WINNER_ORDER])
+    both = old.select(*S.READING_KEYS, order.alias("old")).join(
+        new.select(*S.READING_KEYS, order.alias("new")), list(S.READING_KEYS), "full_outer"
+    )
+    latest = F.greatest("old", "new")
+
+    def measures(row):
+        return F.struct(*[row[m] for m in S.MEASURES])
+
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "kept")
+        .when(measures(F.col("old")).eqNullSafe(measures(latest)), "replaced")
+        .otherwise("changed")
+    )
+    return both.select(*S.READING_KEYS, *[latest[c].alias(c) for c in values], change.alias("change"))
+
+
+def upsert_by_day(
+    spark: SparkSession, batch: DataFrame, path: str, run: str | None = None, facts: dict | None = None
+) -> list[dt.date]:
     """Merge current readings into the lasting table at ``path``; return the days touched.
 
-    ``batch`` has one row per reading.  Only the days that it touches are
-    read, merged and written.  They replace the old ones in one step, so a
-    job that stops part way changes nothing, and a rerun of the same batch
-    leaves the same table.
+    ``batch`` has one row per reading.  It is written by day once.  Days that
+    the table does not have yet are taken over as they are; only the others
+    are read, compared and written again.  All of them replace the old ones
+    in one step, so a job that stops part way changes nothing, and a rerun of
+    the same batch leaves the same table.
+
+    A merge with a ``run`` name is logged in the same step: ``facts``, and the
+    number of readings added, replaced (delivered again) and changed.  A run
+    that is in the log already is not applied again.
     """
     table = current_table(spark, path)
-    batch = batch.persist()
-    try:
-        # One row per calendar day.
-        days = [r[0] for r in batch.select(F.col("ts").cast("date")).distinct().collect()]
-        if days:
-            known = table.folders()
-            existing = [d for d in days if str(d) in known]
-            merged = merge_current(table.read(existing).drop("date"), batch) if existing else batch
-            table.replace(with_day(merged), days)
-    finally:
-        batch.unpersist()
-    return days
+    known = table.folders()
+    if run and run in table.runs():
+        return []
+    new, days = table.write_version(with_day(batch.select(*S.CURRENT_READINGS.fieldNames())))
+    versions = dict.fromkeys(days, new)
+    shared = [day for day in days if day in known]
+    counts = {"replaced": 0, "changed": 0}
+    if shared:
+        held = table.read([dt.date.fromisoformat(day) for day in shared]).drop("date")
+        delivered = table.read_version(new, shared, S.CURRENT_READINGS).drop("date")
+        merged, _ = table.write_version(with_day(_compared(held, delivered)))
+        versions |= dict.fromkeys(shared, merged)
+        if run:
+            changes = table.read_version(merged, shared, _CHANGE).agg(
+                F.count_if(F.col("change").isin("replaced", "changed")).alias("replaced"),
+                F.count_if(F.col("change") == "changed").alias("changed"),
+            )
+            counts = changes.first().asDict()
+    if run:
+        delivered_rows = table.read_version(new, days, T.StructType([])).count()
+        counts["added"] = delivered_rows - counts["replaced"]
+    table.commit(versions, run, (facts or {}) | counts)
+    return [dt.date.fromisoformat(day) for day in days]

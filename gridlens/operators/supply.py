@@ -62,6 +62,41 @@ def daily_energy(current: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
+MINUTES_A_DAY = 1440
+
+
+def meter_gaps(current: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per meter and day, expected and received readings and the longest run of missing minutes.
+
+    Every calendar day from a meter's first reading to its last has a row,
+    days without readings included.  ``expected_readings`` follows from the
+    meter's interval, and is NULL where the registry gives none of a second
+    or more.  Gaps lie between neighbouring minutes that have a reading, and
+    end at midnight; a day's state is at most its 1,440 minutes.
+    """
+    minute = (F.hour("ts") * 60 + F.minute("ts")).cast("smallint")
+    per_minute = current.groupBy("meter_id", F.col("ts").cast("date").alias("day"), minute.alias("minute")).agg(
+        F.count("*").alias("n")
+    )
+    seen = F.concat(F.array(F.lit(-1)), F.array_sort(F.collect_list("minute")), F.array(F.lit(MINUTES_A_DAY)))
+    days = per_minute.groupBy("meter_id", "day").agg(F.sum("n").alias("n"), seen.alias("seen"))
+    missing = F.zip_with(F.slice("seen", F.lit(2), F.size("seen") - 1), "seen", lambda later, minute: later - minute - 1)
+    # One row per meter and day: each day stands for itself and the days without readings that follow.
+    following = F.lead("day").over(Window.partitionBy("meter_id").orderBy("day"))
+    calendar = days.select("meter_id", "n", F.array_max(missing).alias("gap"), "day", following.alias("following")).select(
+        "meter_id", "n", "gap", F.posexplode(F.sequence("day", F.coalesce(F.date_sub("following", 1), "day"))).alias("later", "date")
+    )
+    has_readings = F.col("later") == 0
+    expected = F.when(F.col("interval_s") >= 1, F.floor(F.lit(86_400) / F.col("interval_s")))
+    return calendar.join(meters.select("meter_id", "interval_s"), "meter_id", "left").select(
+        "meter_id",
+        "date",
+        expected.cast("bigint").alias("expected_readings"),
+        F.when(has_readings, F.col("n")).otherwise(0).alias("received_readings"),
+        F.when(has_readings, F.col("gap")).otherwise(MINUTES_A_DAY).cast("bigint").alias("longest_gap_minutes"),
+    )
+
+
 # Files whose name ends in this suffix correct earlier readings.
 CORRECTION_SUFFIX = "_corr.csv"
 # Delay after which an original file counts as late.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.plans import sql_text as _q
-from gridlens.operators import reports
+from gridlens.operators import ingest, merge, reports
 from gridlens.plans.readings import current
 from gridlens.sources import tables
 
@@ -64,6 +65,12 @@ def power_by_hour_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def voltage_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's mean voltage as first published and as it is today."""
+    lines = ingest.parse_lines(tables.read_raw_readings(spark, tables_dir)).filter(F.col("ts").isNotNull())
+    return merge.voltage_restatements(lines, tables.read_meter_files(spark, tables_dir))
+
+
 def approx_meter_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_meters_by_day(_rows(spark, tables_dir))
 
@@ -125,3 +132,14 @@ POWER_BY_HOUR_PER_AREA_SQL = (
     f"SELECT m.area_code, {_q.HOUR_OF_DAY} AS time_of_day, avg(global_active_power) AS avg_power, "
     f"count(DISTINCT c.meter_id) AS n_meters FROM {_CUR} JOIN meters m USING (meter_id) GROUP BY 1, 2"
 )
+_IN_TIME = (
+    "SELECT p.ts, p.voltage, row_number() OVER (PARTITION BY p.meter_id, p.ts ORDER BY f.received_at DESC, p.file_id DESC, p.line_no DESC) AS place "
+    f"FROM ({_q.INGESTED}) p JOIN meter_files f USING (file_id) "
+    "WHERE (f.received_at AT TIME ZONE 'UTC') < CAST(p.ts AS DATE) + INTERVAL 2 DAY"
+)
+VOLTAGE_REPORT_RESTATEMENTS_SQL = (
+    f"WITH final AS ({CURRENT_VOLTAGE_BY_DAY_SQL}), "
+    f"early AS (SELECT CAST(ts AS DATE) AS date, avg(voltage) AS avg_voltage, count(*) AS n FROM ({_IN_TIME}) t WHERE place = 1 GROUP BY 1) "
+    "SELECT date, early.avg_voltage AS first_avg_voltage, coalesce(early.n, 0) AS first_readings, "
+    "final.avg_voltage AS final_avg_voltage, final.n_readings AS final_readings FROM final LEFT JOIN early USING (date)"
+)

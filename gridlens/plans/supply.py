@@ -20,6 +20,11 @@ def daily_energy_per_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.daily_energy(current(spark, tables_dir), tables.read_meters(spark, tables_dir))
 
 
+def meter_gaps_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing readings and the longest outage per meter and day."""
+    return supply.meter_gaps(current(spark, tables_dir), tables.read_meters(spark, tables_dir))
+
+
 def delivery_delays_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, corrections, resends and late originals per meter."""
     return supply.delivery_delays(tables.read_meter_files(spark, tables_dir))
@@ -55,3 +60,16 @@ DELIVERY_DELAYS_BY_METER_SQL = (
     "count(*) FILTER (WHERE NOT is_correction AND NOT is_resend AND delay_hours > 48) AS n_late, "
     "max(CASE WHEN NOT is_correction AND NOT is_resend THEN delay_hours END) AS max_delay_hours FROM f GROUP BY 1"
 )
+METER_GAPS_BY_DAY_SQL = (
+    "WITH readings AS (SELECT meter_id, CAST(ts AS DATE) AS date, hour(ts) * 60 + minute(ts) AS minute "
+    f"FROM {_CUR}), "
+    "minutes AS (SELECT DISTINCT * FROM readings UNION ALL "
+    "SELECT DISTINCT meter_id, date, unnest([-1, 1440]) AS minute FROM readings), "
+    "gaps AS (SELECT meter_id, date, minute - lag(minute) OVER (PARTITION BY meter_id, date ORDER BY minute) - 1 AS gap FROM minutes), "
+    "longest AS (SELECT meter_id, date, max(gap) AS gap FROM gaps GROUP BY 1, 2), "
+    "counts AS (SELECT meter_id, date, count(*) AS n FROM readings GROUP BY 1, 2), "
+    "calendar AS (SELECT meter_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM counts GROUP BY 1) "
+    "SELECT meter_id, date, CASE WHEN interval_s >= 1 THEN 86400 // interval_s END AS expected_readings, "
+    "coalesce(n, 0) AS received_readings, coalesce(gap, 1440) AS longest_gap_minutes "
+    "FROM calendar LEFT JOIN counts USING (meter_id, date) LEFT JOIN longest USING (meter_id, date) LEFT JOIN meters USING (meter_id)"
+)

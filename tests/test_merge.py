@@ -126,3 +126,24 @@ def test_file_delivery_audit(spark):
     assert (b.received_lines, b.missing_lines, b.complete, b.registered) == (1, 0, True, False)
     c = got[12]
     assert (c.received_lines, c.stored_rows, c.missing_lines, c.rejected_lines, c.complete) == (0, 0, 0, 0, None)
+
+
+def test_restatements_show_late_files_and_corrections(spark):
+    lines = [
+        (1, 2, 7, "1/1/2024", "00:00:00", "1.0", "0.1", "240.0"),
+        (1, 3, 7, "1/1/2024", "00:01:00", "1.0", "0.1", "?"),
+        (2, 2, 7, "1/1/2024", "00:00:00", "1.0", "0.1", "230.0"),  # just in time
+        (3, 2, 7, "1/1/2024", "00:00:00", "1.0", "0.1", "200.0"),  # a correction, too late for the first report
+        (3, 3, 7, "1/1/2024", "00:02:00", "1.0", "0.1", "210.0"),
+        (3, 4, 7, "31/12/2023", "23:59:00", "1.0", "0.1", "250.0"),  # a day known only later
+    ]
+    at = [dt.datetime(2024, 1, 1, 6), dt.datetime(2024, 1, 2, 23, 59, 59), dt.datetime(2024, 1, 3)]
+    files = files_df(spark, [(i, 7, "a.csv", t.replace(tzinfo=dt.timezone.utc), None) for i, t in enumerate(at, 1)])
+    parsed = ingest.parse_lines(raw(spark, lines))
+    found = merge.voltage_restatements(parsed, files)
+    assert sorted(map(tuple, found.collect())) == [
+        (dt.date(2023, 12, 31), None, 0, 250.0, 1),
+        (dt.date(2024, 1, 1), 230.0, 2, 205.0, 3),
+    ]
+    # Readings are shuffled by meter and time, then one row per day and task.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2

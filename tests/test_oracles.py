@@ -7,6 +7,7 @@ import pytest
 from gridlens.plans import analytics as A
 from gridlens.plans import readings as R
 from gridlens.plans import reports as P
+from gridlens.plans import schedule as Sc
 from gridlens.plans import supply as Su
 from gridlens.plans import training as Tr
 from tests.compare import assert_same_rows, duck
@@ -38,6 +39,8 @@ CASES = [
     (P.current_voltage_by_day, P.CURRENT_VOLTAGE_BY_DAY_SQL),
     (P.current_power_by_hour_of_day, P.CURRENT_POWER_BY_HOUR_OF_DAY_SQL),
     (P.power_by_hour_per_area, P.POWER_BY_HOUR_PER_AREA_SQL),
+    (P.voltage_report_restatements, P.VOLTAGE_REPORT_RESTATEMENTS_SQL),
+    (Sc.scheduled_readings_merge, Sc.SCHEDULED_READINGS_MERGE_SQL),
     (A.analytics_refresh, A.ANALYTICS_REFRESH_SQL),
     (A.report_csv_write, A.REPORT_CSV_WRITE_SQL),
     (A.single_csv_report_write, A.SINGLE_CSV_REPORT_WRITE_SQL),
@@ -76,6 +79,7 @@ def test_model_queries_match_reference_sql(spark, mid_dir, query, sql, rel):
 SUPPLY_CASES = [
     (Su.voltage_excursions_by_day, Su.VOLTAGE_EXCURSIONS_BY_DAY_SQL),
     (Su.daily_energy_per_meter, Su.DAILY_ENERGY_PER_METER_SQL),
+    (Su.meter_gaps_by_day, Su.METER_GAPS_BY_DAY_SQL),
     (Su.delivery_delays_by_meter, Su.DELIVERY_DELAYS_BY_METER_SQL),
 ]
 

@@ -44,3 +44,26 @@ def test_voltage_excursions(spark):
     assert len(got) == 1
     r = got[0]
     assert (r.meter_id, r.n_readings, r.n_low, r.n_high, r.min_voltage, r.max_voltage) == (7, 3, 1, 1, 200.0, 260.0)
+
+
+def test_meter_gaps_equal_a_count_of_minutes(spark):
+    day = dt.timedelta(days=1)
+    times = {
+        7: [D + dt.timedelta(minutes=m) for m in (0, 1, 5, 1439)] + [D + 3 * day + dt.timedelta(minutes=700, seconds=s) for s in (1, 59)],
+        8: [D + dt.timedelta(minutes=m) for m in range(1440)],
+        9: [D + dt.timedelta(hours=23, minutes=58)],
+    }
+    meters = [(m, f"EM-00-{m:06}", None, 1, 230.0, "flat", interval, dt.date(2019, 1, 1)) for m, interval in ((7, 7), (8, 0))]
+    rows = [(m, ts, None, None) for m, found in times.items() for ts in found]
+    got = supply.meter_gaps(_current(spark, rows), spark.createDataFrame(meters, S.METERS)).collect()
+    wanted = set()
+    for m, found in times.items():
+        for n in range((max(found).date() - min(found).date()).days + 1):
+            here = [t for t in found if t.date() == (D + n * day).date()]
+            seen = {60 * t.hour + t.minute for t in here}
+            longest = run = 0
+            for minute in range(1440):
+                run = 0 if minute in seen else run + 1
+                longest = max(longest, run)
+            wanted.add((m, (D + n * day).date(), 86400 // 7 if m == 7 else None, len(here), longest))
+    assert len(got) == 6 and set(map(tuple, got)) == wanted
