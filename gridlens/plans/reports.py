@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans import sql_text as _q
-from gridlens.operators import ingest, merge, reports
+from gridlens.operators import ingest, merge, profiles, reports
 from gridlens.plans.readings import current
 from gridlens.sources import tables
 
@@ -71,6 +71,11 @@ def voltage_report_restatements(spark: SparkSession, tables_dir: str) -> DataFra
     return merge.voltage_restatements(lines, tables.read_meter_files(spark, tables_dir))
 
 
+def load_profile_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters in four groups by the shape of their daily load."""
+    return profiles.group_profiles(profiles.load_profiles(current(spark, tables_dir)))
+
+
 def approx_meter_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_meters_by_day(_rows(spark, tables_dir))
 
