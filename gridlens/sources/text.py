@@ -1,39 +1,56 @@
 """Reading the semicolon-separated text files meters deliver.
 
 Each file has a header line (Date;Time;Global_active_power;...) and one
-reading per line.  The reader uses an explicit all-text schema (no
-inference pass) and applies the ingestion parsing rules, so '?' and
-empty fields become NULL and a bad date or time gives a NULL ``ts``.  Meter files are plain text: fields
-are never quoted.
+reading per line.  The reader splits lines into text fields (no inference
+pass) and applies the ingestion parsing rules, so '?' and empty fields
+become NULL and a bad date or time gives a NULL ``ts``.  Blank lines are
+skipped.  Meter files are plain text: fields are never quoted.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.functions.parsing import reading_time, strict_double
+from gridlens.session import work_dir
 from gridlens.sources.tables import EmptyInputError, require_rows
 
-CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in S.CSV_HEADER])
-
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
 def read_lines(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """The fields of meter text files as text, with ``line_no`` and the file in ``_path``.
 
-    A missing path, or any file that holds only a header, raises an error.
+    ``line_no`` counts a file's readings from 1.  A missing path, or any file
+    without a reading, raises an error.  The text is scanned twice: once to
+    count each file's lines, for this check and for the numbers alike, and
+    once for the result.
     """
-    per_file = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")).count()
-    only_header = per_file.filter("count < 2").first()
+    text = spark.read.text(path)
+    lines = _placed(text.filter(F.col("value").rlike(r"[^\x00-\x20]")))
+    counted = work_dir(spark, "line_counts")
+    _pieces(lines).write.parquet(counted)
+    pieces = spark.read.parquet(counted)
+    per_file = pieces.groupBy("_file").agg(F.sum("_n").alias("n"))
+    only_header = per_file.filter("n < 2").first()
     if only_header:
-        raise EmptyInputError(f"meter file {only_header['file']} has no readings")
-    reader = spark.read.schema(CSV_TEXT_SCHEMA).option("header", True).option("sep", sep).option("quote", "")
-    raw = require_rows(reader.option("mode", "PERMISSIVE").csv(path), f"meter file {path}")
-    return number_lines(raw, "_path")
+        raise EmptyInputError(f"meter file {only_header['_file']} has no readings")
+    if per_file.count() < max(1, len(text.inputFiles())):
+        raise EmptyInputError(f"a meter file in {path} is blank, or there is none")
+    fields = F.split("value", re.escape(sep), -1)
+    return (
+        _numbered(lines, pieces)
+        .filter("line_no > 1")
+        .select(
+            *[F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(S.CSV_HEADER)],
+            (F.col("line_no") - 1).alias("line_no"),
+            F.col("_file").alias("_path"),
+        )
+    )
 
 
 def read_raw_text(
@@ -86,39 +103,47 @@ def number_lines(df: DataFrame, file_col: str | None = None) -> DataFrame:
     """Add ``line_no`` (1 for the first row) within each input file.
 
     With ``file_col``, the path of each row's file is kept in that column.
+    """
+    lines = _placed(df)
+    out = _numbered(lines, _pieces(lines))
+    return out.withColumnRenamed("_file", file_col) if file_col else out.drop("_file")
 
-    A file may be split over several tasks and a task may read several
-    small files.  A row id holds the task index in its high bits and the
-    row's position within the task in its low bits, both in file order.
-    A small aggregate per (file, task) gives each piece its first position
-    and row count; a running sum over a file's pieces gives their offsets.
-    That table has one row per piece.  Spark broadcasts it while it is
-    small, so that no line is shuffled, and sorts both sides beyond that.
+
+def _placed(df: DataFrame) -> DataFrame:
+    """Rows with their file, the task that reads them and their position in it.
+
+    A row id holds the task index in its high bits and the row's position
+    within the task in its low bits, both in file order.
     """
-    rid = F.monotonically_increasing_id()
-    tagged = df.select("*", F.input_file_name().alias("_file"), rid.alias("_rid")).select(
-        "*",
-        F.shiftright(F.col("_rid"), _POS_BITS).alias("_task"),
-        (F.col("_rid") - F.shiftleft(F.shiftright(F.col("_rid"), _POS_BITS), _POS_BITS)).alias(
-            "_pos"
-        ),
+    row = F.monotonically_increasing_id()
+    return df.select("*", F.input_file_name().alias("_file"), row.alias("_row")).select(
+        *df.columns, "_file", F.shiftright("_row", _POS_BITS).alias("_task"), (F.col("_row") % (1 << _POS_BITS)).alias("_pos")
     )
-    # Both branches below scan the same files with the same split plan, so
-    # the ids agree without materialising the lines.
-    pieces = tagged.groupBy("_file", "_task").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    w = Window.partitionBy("_file").orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """First position and number of rows of each part of a file that one task reads.
+
+    A file may be split over several tasks and a task may read several small
+    files.
+    """
+    return lines.groupBy("_file", "_task").agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+
+
+def _numbered(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Rows with ``line_no``, from a running sum over the pieces of their file.
+
+    Both sides come from scans of the same files with the same split plan,
+    so the task numbers agree.  Spark broadcasts the pieces while they are
+    few, so that no line is shuffled, and sorts both sides beyond that.
+    """
+    before = Window.partitionBy("_file").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_file", "_task", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        lines.join(offsets, ["_file", "_task"])
+        .withColumn("line_no", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
+        .drop("_task", "_pos", "_first", "_offset")
     )
-    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = tagged.join(pieces.select("_file", "_task", "_first", "_offset"), ["_file", "_task"])
-    out = out.withColumn(
-        "line_no", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    ).drop("_rid", "_task", "_pos", "_first", "_offset")
-    if file_col:
-        return out.withColumnRenamed("_file", file_col)
-    return out.drop("_file")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

@@ -50,6 +50,29 @@ def test_read_meter_csv_fails_on_header_only_and_missing(spark, scratch):
         read_meter_csv(spark, f"{scratch}/h", 7)
 
 
+@pytest.mark.parametrize("text", ["", "\n \n", METER_TEXT.splitlines()[0] + "\n\n  \n"])
+def test_a_file_with_blank_lines_only_has_no_readings(spark, scratch, text):
+    _write(f"{scratch}/b/good.txt", METER_TEXT)
+    _write(f"{scratch}/b/blank.txt", text)
+    with pytest.raises(EmptyInputError):
+        read_meter_csv(spark, f"{scratch}/b", 7)
+
+
+def test_blank_lines_and_odd_fields(spark, scratch):
+    header, first, *_ = METER_TEXT.splitlines()
+    path = _write(f"{scratch}/o/file.txt", f"\n{header}\n\n{first}\n \n1/2/2007;00:01:00;2.0\n1/2/2007;00:02:00;\"3.0\";;240.0;;;;;more;\\\n")
+    rows = read_meter_csv(spark, path, 7).orderBy("line_no").collect()
+    assert [(r.line_no, r.ts.minute, r.global_active_power, r.voltage) for r in rows] == [
+        (1, 0, 1.0, 240.0), (2, 1, 2.0, None), (3, 2, None, 240.0),
+    ]
+
+
+def test_meter_text_is_scanned_twice(spark, scratch):
+    path = _write(f"{scratch}/s/file.txt", METER_TEXT)
+    plan = read_meter_csv(spark, path, 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and plan.count("FileScan parquet") == 1  # the other scan counted the lines
+
+
 def test_number_lines_across_splits_and_files(spark, scratch):
     for k in range(3):
         _write(f"{scratch}/many/f{k}.txt", "".join(f"{k},{i}\n" for i in range(1, 2001)))
