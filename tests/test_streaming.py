@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridlens import schema as S
 from gridlens.operators import ingest, merge, models, reports
-from gridlens.streaming import incremental, scoring
+from gridlens.streaming import incremental, scoring, source
 from gridlens.streaming import ingest as stream_ingest
 from gridlens.streaming import reports as stream_reports
 from tests.rows import raw
@@ -186,3 +186,26 @@ def test_a_corrected_huge_value_leaves_no_trace(spark, scratch):
     job.apply_batch(raw(spark, SECOND[:1]), 0)  # the same number again, as under a new checkpoint
     day = [r.avg_voltage for r in job.reports().collect() if r.report == "voltage_by_day"]
     assert day == [235.0]
+
+
+def test_a_batch_reads_only_its_own_range_of_files(spark, scratch):
+    path, checkpoint = f"{scratch}/lines", f"{scratch}/ckpt"
+    os.makedirs(checkpoint)
+    with open(f"{checkpoint}/metadata", "w") as f:
+        f.write('{"id": "made-up-stream"}')
+
+    def batch(*files):
+        return spark.createDataFrame([(i, n, f"{i}-{n}") for i in files for n in (2, 3)], "file_id long, line_no int, text string")
+
+    for number in range(6):  # each batch brings one new file and repeats one of the batch before
+        first = number * source.FILES_PER_RANGE
+        source.append_lines(batch(first, first + 1), path, checkpoint, 2 * number)
+        source.append_lines(batch(first + 1, first + 2), path, checkpoint, 2 * number + 1)
+    source.append_lines(batch(1, 2), path, checkpoint, 1)  # runs again
+    lines = source.read_stored(spark, path)
+    assert lines.columns == ["file_id", "line_no", "text"]
+    wanted = [(n * source.FILES_PER_RANGE + i, line) for n in range(6) for i in range(3) for line in (2, 3)]
+    assert sorted((r.file_id, r.line_no) for r in lines.collect()) == wanted
+    read = source.stored_lines(spark, path, [4, 99]).inputFiles()
+    assert len(read) == 2 and all("file_range=4/" in name for name in read)
+    assert source.stored_lines(spark, path, [99]) is None
