@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "ingest":
         from gridlens.plans.readings import ingest_job
 
-        ingest_job(spark, readings, f"{args.out}/readings", f"{args.out}/quarantine")
+        ingest_job(spark, readings, args.out)
     elif args.job == "train":
         from gridlens.plans.training import train_job
 

@@ -81,37 +81,38 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     return distinct_lines(flagged)
 
 
+# Outcomes of a line: a reading, a reading with a bad measure, or no reading.
+READING, FLAGGED, REJECTED = "reading", "flagged", "rejected"
+
+
 def classify_lines(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw line with both outcomes of validation: the
-    parsed reading (``ts`` NULL when the date or time does not parse) and
-    the first rejection reason (NULL when the line has no problem).
+    """One row per distinct raw line with its ``outcome``: the parsed reading,
+    and the date, the time and the first problem of a line that has one.
 
-    Ingestion keeps the rows with a ``ts``; the quarantine keeps the rows
-    with a reason.  Classifying once lets a job write both from one scan
-    and one shuffle.
+    Written by outcome, both the readings and the quarantine come from one
+    scan, one shuffle and one write.
     """
+    outcome = F.when(F.col("reason").isNull(), READING).when(F.col("ts").isNull(), REJECTED).otherwise(FLAGGED)
     lines = raw.select(
-        "file_id",
-        "line_no",
+        *S.LINE_KEYS,
         "meter_id",
-        "date_text",
-        "time_text",
         reading_time("date_text", "time_text").alias("ts"),
         *[strict_double(m).alias(m) for m in S.MEASURES],
+        "date_text",
+        "time_text",
         rejection_reason().alias("reason"),
     )
-    return distinct_lines(lines)
+    texts = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("date_text", "time_text")]
+    return distinct_lines(lines).select(*S.READINGS.fieldNames(), *texts, "reason", outcome.alias("outcome"))
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
     """The ingested readings of classified lines."""
-    return lines.filter(F.col("ts").isNotNull()).select(
-        "file_id", "line_no", "meter_id", "ts", *S.MEASURES
-    )
+    return lines.filter(F.col("outcome").isin(READING, FLAGGED)).select(*S.READINGS.fieldNames())
 
 
 def quarantine_of(lines: DataFrame) -> DataFrame:
     """The quarantined lines of classified lines."""
-    return lines.filter(F.col("reason").isNotNull()).select(
+    return lines.filter(F.col("outcome").isin(FLAGGED, REJECTED)).select(
         "file_id", "line_no", "meter_id", "date_text", "time_text", "reason"
     )

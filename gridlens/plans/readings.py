@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.plans import sql_text as _q
@@ -43,26 +44,22 @@ def require_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.counted_rows(tables.read_raw_readings(spark, tables_dir), "meter_readings")
 
 
-def ingest_job(
-    spark: SparkSession, readings: str | DataFrame, readings_out: str, quarantine_out: str
-) -> tuple[DataFrame, DataFrame]:
-    """Parse raw records into a readings table and a quarantine table.
+def ingest_job(spark: SparkSession, readings: str | DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse raw records into a readings table and a quarantine; return both.
 
-    Reads the raw records with an explicit all-text schema, classifies and
-    de-duplicates every line once, and writes both tables as Parquet from
-    that one pass (kept in memory or on local disk between the two writes
-    and released afterwards).  Returns the two written tables, read back.
+    Every line is classified and de-duplicated once and written once, under
+    ``out`` by its outcome; see :func:`read_ingested`.
     """
-    from pyspark import StorageLevel
-
     raw = tables.job_input(spark, readings)
-    lines = ingest.classify_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ingest.readings_of(lines).write.mode("overwrite").parquet(readings_out)
-        ingest.quarantine_of(lines).write.mode("overwrite").parquet(quarantine_out)
-    finally:
-        lines.unpersist()
-    return spark.read.parquet(readings_out), spark.read.parquet(quarantine_out)
+    ingest.classify_lines(raw).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return read_ingested(spark, out)
+
+
+def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The readings and the quarantine that :func:`ingest_job` wrote; each reads only its own folders."""
+    texts = [T.StructField(c, T.StringType()) for c in ("date_text", "time_text", "reason", "outcome")]
+    lines = spark.read.schema(T.StructType(S.READINGS.fields + texts)).parquet(out)
+    return ingest.readings_of(lines), ingest.quarantine_of(lines)
 
 
 def merge_job(spark: SparkSession, readings: str | DataFrame, files_path: str, table: str) -> list:
@@ -77,15 +74,8 @@ def merge_job(spark: SparkSession, readings: str | DataFrame, files_path: str, t
 
 
 def reading_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ingestion job into fresh locations; return parsed readings."""
-    out = work_dir(spark, "ingest")
-    readings, _ = ingest_job(
-        spark,
-        tables.table_path(tables_dir, "meter_readings"),
-        f"{out}/readings",
-        f"{out}/quarantine",
-    )
-    return readings
+    """Run the ingestion job into a fresh folder; return parsed readings."""
+    return ingest_job(spark, tables.table_path(tables_dir, "meter_readings"), work_dir(spark, "ingest"))[0]
 
 
 def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

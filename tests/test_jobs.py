@@ -30,7 +30,7 @@ def test_jobs_fail_on_missing_input(spark, scratch):
     with pytest.raises(Exception):
         training.train_job(spark, missing, f"{scratch}/models")
     with pytest.raises(Exception):
-        readings.ingest_job(spark, missing, f"{scratch}/r", f"{scratch}/q")
+        readings.ingest_job(spark, missing, f"{scratch}/r")
     assert not os.path.exists(f"{scratch}/out") and not os.path.exists(f"{scratch}/models")
 
 
@@ -148,3 +148,18 @@ def test_first_lines_look_past_copies(spark):
     df = spark.createDataFrame(lines, "file_id long, line_no int").repartition(3)
     assert [r.line_no for r in first_lines(df, 3, S.LINE_KEYS).collect()] == [2, 3, 4]
     assert first_lines(df, 99, S.LINE_KEYS).count() == 7 and first_lines(df.limit(0), 3, S.LINE_KEYS).count() == 0
+
+
+def test_ingest_writes_each_line_once(spark, scratch):
+    lines = [
+        (1, 2, 7, "1/2/2007", "00:00:00", "1.0"),
+        (1, 2, 7, "1/2/2007", "00:00:00", "1.0"),
+        (1, 3, 7, "1/2/2007", "00:01:00", "1,0"),
+        (1, 4, 7, "31/2/2007", "00:02:00", "1.0"),
+    ]
+    kept, quarantined = readings.ingest_job(spark, raw(spark, lines), f"{scratch}/ingested")
+    assert sorted((r.line_no, r.global_active_power) for r in kept.collect()) == [(2, 1.0), (3, None)]
+    found = sorted((r.line_no, r.date_text, r.reason) for r in quarantined.collect())
+    assert found == [(3, "1/2/2007", "bad_measure"), (4, "31/2/2007", "bad_date")]
+    assert spark.read.parquet(f"{scratch}/ingested").count() == 3
+    assert "PartitionFilters: [outcome" in kept._jdf.queryExecution().executedPlan().toString()  # not the rejected lines
