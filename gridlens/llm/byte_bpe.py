@@ -8,6 +8,9 @@ of least rank in each word, until no pair can merge.  Decoding joins the
 ids with the vocabulary and puts each document's bytes together with an
 ordered aggregate.
 
+Words of 100 bytes and more are encoded in parts that are then joined, so
+memory and time grow with a word's length, not with its square.
+
 Defined cases: a null text counts as empty and has no tokens.  Lone
 surrogates cannot occur in Spark strings.  Repeated rows and null ids are
 handled like others.  An id outside the vocabulary fails when decoded.
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import duckdb
 import numpy as np
@@ -60,44 +63,13 @@ FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING
 GROUP BY word ORDER BY word
 """
 
-#: The same for long words: all places of the least rank are contracted in one step, from the left and without
-#: overlap.  That equals one place after another unless the new token could merge at once with a lower rank; such
-#: tokens are in ``early``, and only their leftmost place is contracted.
-ENCODE_LONG_SQL = """
-WITH RECURSIVE state(word, step, pos, token) AS (
-    SELECT word, 0, pos, token FROM word_bytes
-    UNION ALL (
-        WITH pairs AS (
-            SELECT *, lead(token) OVER in_word AS following, lead(pos) OVER in_word AS next_pos
-            FROM state WINDOW in_word AS (PARTITION BY word ORDER BY pos)
-        ), ranked AS (
-            SELECT word, pos, next_pos, m.token AS merged, min(m.token) OVER (PARTITION BY word) AS least
-            FROM pairs JOIN merges m ON m.pair = (pairs.token::BIGINT << 16) | following
-        ), places AS (
-            SELECT *, coalesce(lag(next_pos) OVER (PARTITION BY word ORDER BY pos) = pos, false) AS touches
-            FROM ranked WHERE merged = least
-        ), runs AS (
-            SELECT *, count(*) FILTER (NOT touches) OVER (PARTITION BY word ORDER BY pos) AS run FROM places
-        ), numbered AS (
-            SELECT *, row_number() OVER (PARTITION BY word, run ORDER BY pos) AS place FROM runs
-        ), chosen AS (
-            SELECT word, pos, next_pos, merged FROM numbered
-            WHERE place % 2 = 1 AND ((run = 1 AND place = 1) OR merged NOT IN (SELECT token FROM early))
-        )
-        SELECT s.word, s.step + 1, s.pos, coalesce(c.merged, s.token)
-        FROM state s
-        LEFT JOIN chosen c ON c.word = s.word AND c.pos = s.pos
-        LEFT JOIN chosen gone ON gone.word = s.word AND gone.next_pos = s.pos
-        WHERE gone.word IS NULL AND s.word IN (SELECT word FROM chosen) AND s.step < $steps
-    )
-)
-SELECT word, list(token ORDER BY pos) AS ids
-FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
-GROUP BY word ORDER BY word
-"""
+#: Longer words are cut into parts of PART bytes, which are encoded like words and then joined.
 LONG_WORD = 100
-#: Rows that the steps for one long word may hold before they are started again from the last one.
-LONG_ROWS = 1_000_000
+PART = 32
+#: Tokens on each side of a seam that are encoded together again.
+SEAM = 3
+#: Rows that one query may make: a word of n bytes makes up to n * n / 2.
+QUERY_ROWS = 1_000_000
 
 DECODE_SQL = """
 SELECT doc, string_agg(v.hex, '' ORDER BY pos) AS hex
@@ -136,10 +108,7 @@ class SqlBpe:
         self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._db.register("given_merges", merge_table(self._ranks))
         self._db.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
-        self._db.execute(
-            "CREATE TABLE early AS SELECT pair >> 16 AS token FROM merges WHERE token < pair >> 16 "
-            "UNION SELECT pair & 65535 FROM merges WHERE token < pair & 65535"
-        )
+        self._bytes = {rank: token for token, rank in self._ranks.items()}
         tokens = pa.table(
             {"token": pa.array(self._ranks.values(), pa.int32()), "hex": [token.hex() for token in self._ranks]}
         )
@@ -182,14 +151,66 @@ class SqlBpe:
             for i, found in zip(short, self._run(ENCODE_SQL, [tokens[i] for i in short]), strict=True):
                 ids[i] = found
         for i in (i for i in rest if len(words[i]) >= LONG_WORD):
-            before = None
-            while before is None or len(before) > len(tokens[i]):
-                before = tokens[i]
-                tokens[i] = self._run(ENCODE_LONG_SQL, [before], {"steps": 1 + LONG_ROWS // len(before)})[0]
-            ids[i] = tokens[i]
+            ids[i] = np.array(self._long(words[i]), "<i4")
         return [found.tobytes() for found in ids]
 
-    def _run(self, query: str, words: list[np.ndarray], params: dict | None = None) -> list[np.ndarray]:
+    def _long(self, word: bytes) -> list[int]:
+        """Ids of a word of any length, in memory and time that grow with it.
+
+        Contraction looks at neighbours only: a row of tokens is what a whole
+        word contracts to if every two neighbours are what these two contract
+        to.  So parts are encoded by themselves and joined two by two, and
+        only tokens about a seam are contracted again.
+        """
+        known: dict[bytes, list[int]] = {}
+        cuts = [word[i : i + PART] for i in range(0, len(word), PART)]
+        self._learn_parts(known, cuts)
+        parts = [known[cut] for cut in cuts]
+        while len(parts) > 1:
+            odd = parts[-1:] if len(parts) % 2 else []
+            joins = [self._joined(parts[i], parts[i + 1]) for i in range(0, len(parts) - 1, 2)]
+            parts = [[] for _ in joins]
+            asked = [(i, join, next(join)) for i, join in enumerate(joins)]
+            while asked:  # one query answers all joins of a round
+                self._learn_parts(known, [wanted for *_, wanted in asked])
+                further = []
+                for i, join, wanted in asked:
+                    try:
+                        further.append((i, join, join.send(known[wanted])))
+                    except StopIteration as done:
+                        parts[i] = done.value
+                asked = further
+            parts += odd
+        return parts[0]
+
+    def _joined(self, left: list[int], right: list[int]) -> Generator[bytes, list[int], list[int]]:
+        """Join two encoded parts; yields bytes to encode and is sent their ids."""
+
+        def text(tokens: list[int]) -> bytes:
+            return b"".join(map(self._bytes.__getitem__, tokens))
+
+        done, at = left[:], 0
+        while at < len(right) and (yield text([done[-1], right[at]])) != [done[-1], right[at]]:
+            window = done[-SEAM:] + right[at : at + SEAM]
+            del done[-SEAM:]
+            at += SEAM
+            found = yield text(window)
+            while done and (yield text([done[-1], found[0]])) != [done[-1], found[0]]:
+                window = done[-SEAM:] + window
+                del done[-SEAM:]
+                found = yield text(window)
+            done += found
+        return done + right[at:]
+
+    def _learn_parts(self, known: dict[bytes, list[int]], parts: list[bytes]) -> None:
+        """Contract the parts that are not known yet, as parts of a longer word."""
+        single = np.array([self._ranks[bytes([b])] for b in range(256)], "<i4")
+        new = sorted(set(parts).difference(known), key=len)
+        for part in _slices([len(p) * len(p) // 2 + 1 for p in new], QUERY_ROWS):
+            some = new[part]
+            known.update(zip(some, (i.tolist() for i in self._run(ENCODE_SQL, [single[np.frombuffer(p, np.uint8)] for p in some])), strict=True))
+
+    def _run(self, query: str, words: list[np.ndarray]) -> list[np.ndarray]:
         """Contract words given as tokens."""
         lengths = np.array([len(w) for w in words])
         starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -199,7 +220,7 @@ class SqlBpe:
             "token": np.concatenate(words),
         }
         self._db.register("word_bytes", pa.table(rows))
-        lists = self._db.sql(query, params=params).to_arrow_table().column("ids").combine_chunks()
+        lists = self._db.sql(query).to_arrow_table().column("ids").combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         return np.split(lists.values.to_numpy().astype("<i4"), lists.offsets.to_numpy()[1:-1])
 
