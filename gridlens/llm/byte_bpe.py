@@ -97,7 +97,7 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 class SqlBpe:
     """Encoder and decoder of one Python worker; remembers the words it has met."""
 
-    def __init__(self, rank_file: bytes, pattern: str, held_words: int = 750_000, held_chunks: int = 200_000, words_per_query: int = 20_000):
+    def __init__(self, rank_file: bytes, pattern: str, held_words: int = 550_000, held_chunks: int = 200_000, words_per_query: int = 20_000):
         self._ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         if max(self._ranks.values(), default=0) >= 1 << 16:
             raise ValueError("ranks of 65536 and more are not supported")
@@ -108,7 +108,7 @@ class SqlBpe:
         self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._db.register("given_merges", merge_table(self._ranks))
         self._db.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
-        self._bytes = {rank: token for token, rank in self._ranks.items()}
+        self._bytes = sorted(self._ranks, key=self._ranks.__getitem__)  # ranks count from 0
         tokens = pa.table(
             {"token": pa.array(self._ranks.values(), pa.int32()), "hex": [token.hex() for token in self._ranks]}
         )
