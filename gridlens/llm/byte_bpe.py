@@ -97,7 +97,7 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 class SqlBpe:
     """Encoder and decoder of one Python worker; remembers the words it has met."""
 
-    def __init__(self, rank_file: bytes, pattern: str, held_words: int = 550_000, held_chunks: int = 200_000, words_per_query: int = 20_000):
+    def __init__(self, rank_file: bytes, pattern: str, held_words: int = 750_000, held_chunks: int = 200_000, words_per_query: int = 20_000):
         self._ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         if max(self._ranks.values(), default=0) >= 1 << 16:
             raise ValueError("ranks of 65536 and more are not supported")
@@ -248,9 +248,13 @@ def _slices(sizes: list[int], most: int) -> Iterator[slice]:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
 ) -> DataFrame:
-    """One row per document: its id and ``ids``, an array of token ids."""
+    """One row per document: its id and ``ids``, an array of token ids.
+
+    With ``decode``, ``decoded`` has the bytes that the ids stand for, as from
+    :func:`decode_ids`, without a second Python worker that holds a vocabulary.
+    """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -258,15 +262,20 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = held_by_worker(SqlBpe, ranks.value, pattern)
         for batch in batches:
-            for part in _slices(pc.binary_length(batch.column(1)).to_pylist(), 2_000_000):
+            for part in _slices(pc.binary_length(batch.column(1)).to_pylist(), 1_500_000):
                 some = batch.slice(part.start, part.stop - part.start)
                 encoded = bpe.encode(some.column(1).to_pylist())
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-                yield pa.RecordBatch.from_arrays([some.column(0), ids], ["id", "ids"])
+                flat = np.frombuffer(b"".join(encoded), "<i4")
+                columns = {"id": some.column(0), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+                if decode:
+                    docs_of_ids = np.repeat(np.arange(len(encoded)), np.diff(offsets))
+                    columns["decoded"] = pa.array(bpe.decode(docs_of_ids, flat, len(encoded)), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, ids array<int>" + ", decoded binary" * decode
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_ids(

@@ -81,8 +81,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(documents(spark, tables_dir), ranks), ranks)
+    decoded = byte_bpe.encode_texts(documents(spark, tables_dir), tokenizer_file(BYTE_RANKS), decode=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
