@@ -8,7 +8,13 @@ they have in common from Burrows-Wheeler transforms: the stretches form
 shards, each shard is sorted and transformed by itself, and the transforms
 are merged by refining their interleave one byte at a time.  After
 ``length`` steps the rows between two boundaries share a prefix of that
-many bytes, without all suffixes being sorted again.
+many bytes, without all suffixes being sorted again.  Stretches that share
+no window with another one, by a hash of each, are left out before.
+
+Most shared stretches are equal copies.  Where a task that cuts them out has
+already seen the same bytes in a smaller document, it marks the copy as
+removed and sends no bytes, so a very common passage reaches the task of its
+anchor a few times per task instead of once per document.
 
 Later copies of whole texts are found first, by digest, and removed whole,
 so that they are never compared.
@@ -40,6 +46,8 @@ ANCHOR = 20
 #: Bytes of distinct stretches that are merged at a time, and shards that they form.
 BLOCK_BYTES = 500_000
 SHARDS = 4
+#: Distinct stretches that a task remembers while it cuts them out.
+REMEMBERED = 200_000
 
 _BYTE_HASH = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -60,18 +68,36 @@ def _string_hashes(raw: np.ndarray, width: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def _anchor_hashes(raw: np.ndarray, anchor: int) -> np.ndarray:
+    """The hash of each possible anchor; 48 bits, which take less room in a shuffle."""
+    return _string_hashes(raw, anchor) & ~np.uint64(0xFFFF)
+
+
 def anchored_runs(raw: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor's hash, first window, number of windows) of each run of windows with one anchor."""
-    hashes, span = _string_hashes(raw, anchor), length - anchor + 1
-    # The position in the low bits makes the first of equal hashes the least.
-    least = (hashes & ~np.uint64(0xFFFFFFF)) | np.arange(len(hashes), dtype=np.uint64)
+    """(anchor's hash, first window, number of windows) of each run of windows with one anchor.
+
+    A run has at most as many windows as can hold one anchor.
+    """
+    least, span = _anchor_hashes(raw, anchor), length - anchor + 1
     reach = 1
     while reach < span:
         step = min(reach, span - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    at = (least & np.uint64(0xFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return hashes[at[first]].view(np.int64), first, np.diff(np.append(first, len(at)))
+    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    place = np.arange(len(least)) - np.repeat(first, np.diff(np.append(first, len(least))))
+    first = np.flatnonzero(place % span == 0)
+    return least[first].view(np.int64), first, np.diff(np.append(first, len(least)))
+
+
+def anchors_at(raw: np.ndarray, windows: np.ndarray, length: int, anchor: int) -> np.ndarray:
+    """The anchor's hash of each of some windows, given in order."""
+    out = [np.zeros(0, np.uint64)]
+    for some in np.split(windows, range(1 << 16, len(windows), 1 << 16)):
+        if len(some):
+            hashes = np.append(_anchor_hashes(raw[some[0] : some[-1] + length], anchor), np.uint64(0))
+            edges = np.stack([some, some + length - anchor + 1], axis=1).ravel() - some[0]
+            out.append(np.minimum.reduceat(hashes, edges)[::2])
+    return np.concatenate(out).view(np.int64)
 
 
 class _Shard:
@@ -113,6 +139,17 @@ def merged_intervals(shards: list[_Shard], depth: int) -> tuple[np.ndarray, np.n
     return string, offset, interval
 
 
+def sharing(strings: list[bytes], length: int) -> list[bytes]:
+    """The strings that have a window in common with another one or with themselves, by its hash."""
+    owner = np.repeat(np.arange(len(strings)), [len(s) for s in strings])
+    hashes = _string_hashes(np.frombuffer(b"".join(strings), np.uint8), length)
+    inside = owner[: len(hashes)] == owner[length - 1 :]
+    hashes, owner = hashes[inside], owner[: len(hashes)][inside]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    return [strings[i] for i in np.unique(owner[np.concatenate([order[1:][same], order[:-1][same]])]).tolist()]
+
+
 def repeated_in(stretches: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
     """(row, first byte, end) covered by windows that a smaller document has too.
 
@@ -120,7 +157,10 @@ def repeated_in(stretches: list[tuple[int, int, int, bytes]], length: int) -> li
     bytes or of the smallest document that has them.
     """
     owners = {text: doc for doc, _, _, text in stretches}
-    strings, owner = list(owners), np.array(list(owners.values()))
+    strings = sharing(list(owners), length)
+    if not strings:
+        return []
+    owner = np.array([owners[s] for s in strings])
     per_shard = -(-len(strings) // SHARDS)
     shards = [_Shard(strings[i : i + per_shard], i) for i in range(0, len(strings), per_shard)]
     string, offset, interval = merged_intervals(shards, length)
@@ -178,7 +218,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
                 if copied or doc is None:
                     continue
                 raw = np.frombuffer(expand(text.as_py()), np.uint8)
-                for start in range(0, len(raw) - length + 1, 1 << 24):  # positions have 28 bits
+                for start in range(0, len(raw) - length + 1, 1 << 24):  # bounds the memory
                     anchor, first, count = anchored_runs(raw[start : start + (1 << 24) + length - 1], length, ANCHOR)
                     found.append((anchor, (first + start) << 8 | count))
                     rows.append(np.full(len(anchor), row))
@@ -190,19 +230,32 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _stretches(marked: DataFrame, length: int) -> DataFrame:
+    """The bytes of each shared run; null where the task has met them in a smaller document."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
+        expand, owners = zstandard.ZstdDecompressor().decompress, {}
         for batch in batches:
             for row, doc, text, runs in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), batch.column(4), strict=True):
                 if not runs.is_valid:
                     continue
-                raw, anchors, places = expand(text.as_py()), runs.values.field("anchor"), runs.values.field("run").to_numpy()
-                starts, ends = (places >> 8).tolist(), ((places >> 8) + (places & 255) + length - 1).tolist()
-                parts = pa.array([raw[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
-                columns = [anchors, *(pa.array(c, pa.int64()) for c in ([doc] * len(starts), [row] * len(starts), starts)), parts]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "row", "at", "stretch"])
-
-    return marked.mapInArrow(cut, "anchor long, id long, row long, at long, stretch binary")
+                raw, places = expand(text.as_py()), np.sort(runs.values.to_numpy())
+                anchors = anchors_at(np.frombuffer(raw, np.uint8), places >> 8, length, ANCHOR)
+                parts = [raw[a : a + n] for a, n in zip((places >> 8).tolist(), ((places & 255) + length - 1).tolist(), strict=True)]
+                for i, part in enumerate(parts):
+                    if owners.setdefault(part, doc) < doc:
+                        parts[i] = None
+                    else:
+                        owners[part] = doc
+                if len(owners) > REMEMBERED:
+                    owners.clear()
+                # Runs without bytes need no partner, so they are dealt out by their document.
+                anchors = np.where([part is None for part in parts], row, anchors)
+                columns = [anchors, np.full(len(parts), doc), np.full(len(parts), row), places]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(parts, pa.binary())], ["anchor", "id", "row", "run", "stretch"]
+                )
+
+    return marked.mapInArrow(cut, "anchor long, id long, row long, run long, stretch binary")
 
 
 def _spans(stretches: DataFrame, length: int) -> DataFrame:
@@ -212,7 +265,13 @@ def _spans(stretches: DataFrame, length: int) -> DataFrame:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         found, held, size = [], [], 0
         for _, group in groupby(rows, key=itemgetter(0)):
-            removed, rest = without_equal([row[1:] for row in group])
+            open_ = []
+            for _, doc, row, run, text in group:
+                if text is None:
+                    found.append((row, run >> 8, (run >> 8) + (run & 255) + length - 1))
+                else:
+                    open_.append((doc, row, run >> 8, text))
+            removed, rest = without_equal(open_)
             found += removed
             held += rest
             size += sum(len(text) for *_, text in rest)
@@ -260,7 +319,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Texts are shuffled once: each use has the same columns and rows.
     same = Window.partitionBy("anchor")
     anchors = _anchors(source, length).withColumns({"least": F.min("row").over(same), "most": F.max("row").over(same)})
-    runs = anchors.filter("least < most").groupBy("row").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    runs = anchors.filter("least < most").groupBy("row").agg(F.collect_list("run").alias("runs"))
     stretches = _stretches(source.join(runs, "row", "left").select("row", "id", "raw", "copied", "runs"), length)
     spans = _spans(stretches.repartition("anchor").sortWithinPartitions("anchor"), length)
     removed = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
