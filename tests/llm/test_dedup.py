@@ -109,12 +109,49 @@ def test_repeated_lines_are_removed_whole(spark):
     texts = []
     for i in range(40):  # each passage in the middle of ten different documents
         texts.append("\n".join([prose(3000 + i), *shared[(2, 3, 4, 12)[i % 4]], prose(4000 + i)]))
-    texts += ["\n".join(["a", "b"] * 3 + ["c"] * 4), "\n".join(prose(9000 + i % 4999, 2) for i in range(30_000))]
+    a, b, c = (prose(8000 + i, 8) for i in range(3))
+    texts += ["\n".join([a, b] * 3 + [c] * 4), "\n".join(prose(9000 + i % 4999, 2) for i in range(30_000))]
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
     for i in range(40):
         assert got[i].text == (texts[i] if i < 4 else f"{prose(3000 + i)}\n{prose(4000 + i)}")
         assert got[i].n_removed == (0 if i < 4 else (2, 3, 4, 12)[i % 4])
-    assert got[40].text == "a\nb\nc\nc" and got[41].n_removed >= 25_000
+    assert got[40].text == "\n".join([a, b, c, c]) and got[41].n_removed >= 25_000
+
+
+def _brute_lines(texts):
+    """Texts without stretches between two telling lines that occurred before."""
+    first, out = {}, []
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        telling = [i for i, line in enumerate(lines) if sum(c.isalnum() for c in line) >= 8]
+        gone = set()
+        for i, j in itertools.pairwise(telling):
+            owner, end = first.setdefault(tuple(lines[i : j + 1]), (doc, j))
+            if owner != doc or i > end:
+                gone |= set(range(i, j + 1))
+        out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return out
+
+
+def test_repeated_lines_by_brute_force(spark):
+    random.seed(6)
+    lines = [prose(700 + i, 4) for i in range(12)] + ["", "", "}", "  }", "end", "ab-cd-ef-g", "ab-cd-ef-gh"]
+    texts = ["\n".join(random.choices(lines, k=random.randrange(1, 30))) for _ in range(60)]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents(spark, texts).repartition(4)).collect()}
+    assert [got[i].text for i in range(60)] == _brute_lines(texts)
+    assert sum(got[i].n_removed for i in range(60)) > 100
+
+
+def test_programs_keep_blank_lines_and_brackets(spark):
+    shared = "int largest(int a, int b) {\n\n    return a > b ? a : b; // the larger one\n}"
+    programs = [
+        "void open_door() {\n    door.unlock();\n\n\n    if (ready) {\n        push();\n    }\n}\n\n",
+        "void count_sheep() {\n    sheep.next();\n\n\n    if (awake) {\n        more();\n    }\n}\n\n",
+    ]
+    texts = [*programs, programs[0] + shared, programs[1].replace("sheep", "goats") + shared + "\n"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[0], got[1]] == programs
+    assert "largest" in got[2] and "largest" not in got[3] and "goats.next" in got[3]
 
 
 def test_repeated_lines_with_odd_rows(spark):
