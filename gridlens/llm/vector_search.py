@@ -209,7 +209,7 @@ def nearest_neighbours(
                 edges = np.frombuffer(row.edges, "<i4").reshape(len(points), -1)
                 asked = np.stack([q["vector"] for q in row.queries])
                 met, _ = beam_search(_unit(points), edges, row.starts, _unit(asked), beam)
-                yield _best(asked, [q["id"] for q in row.queries], points, row.ids, met[:, : 4 * k], k)
+                yield _best(asked, [q["id"] for q in row.queries], points, row.ids, met, k)
 
     found = graphs.join(blocks, ["length", "shard"]).mapInPandas(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -50,3 +50,9 @@ def test_repeated_rows_count_once(spark):
     table = _table(spark, [[1.0, 0.0]] * 12 + [[0.0, 1.0]], [1] * 9 + [2, 3, 4, 5])
     got = nearest_neighbours(table, F.col("vec_id").isin(1, 5), k=3).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.id) for r in got] == [(1, 2), (1, 3), (1, 4), (5, 1), (5, 2), (5, 3)]
+
+
+def test_vectors_of_one_direction_tie(spark):
+    table = _table(spark, [[float(i % 40 + 1), 0.0] for i in range(60)] + [[0.0, 1.0]])
+    got = nearest_neighbours(table, F.col("vec_id").isin(2, 59)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.id) for r in got] == [(2, i) for i in (0, 1, 3, 4, 5)] + [(59, i) for i in range(5)]
