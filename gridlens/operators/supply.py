@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions import time_of_day
+
 # Permitted deviation of the supply voltage from the nominal voltage.
 VOLTAGE_TOLERANCE = 0.10
 # Seconds a reading stands for when a meter is missing from the registry.
 DEFAULT_INTERVAL_S = 60
+# Loads in kW that differ by less count as equal.
+SAME_LOAD_KW = 1e-6
 
 
 def voltage_excursions_by_day(
@@ -138,3 +142,57 @@ def delivery_delays(files: DataFrame, late_after_hours: float = LATE_AFTER_HOURS
         F.count_if(original_delay > late_after_hours).alias("n_late"),
         F.max(original_delay).alias("max_delay_hours"),
     )
+
+
+def area_peak_load(current: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per supply area and month: the highest load in one minute, when it
+    was first reached, the meters with a load then, and the sum of the
+    meters' own highest loads.
+
+    A meter's load in a minute is its mean active power there.  Unregistered
+    meters are left out; those without an area form one area.  Each meter
+    gives its own peak to the minute in which it had it, so one pass over
+    the loads serves both figures.  Windows hold the minutes of one month at
+    most: 44,640 rows, however many meters an area has.
+    """
+    ts, load = F.col("ts"), F.col("load")
+    minute = ts - F.make_dt_interval(secs=F.second(ts))
+    loads = (
+        current.filter(F.col("global_active_power").isNotNull())
+        .groupBy("meter_id", minute.alias("minute"))
+        .agg(F.avg("global_active_power").alias("load"))
+        .withColumn("month", F.trunc("minute", "month"))
+    )
+    highest_first = Window.partitionBy("meter_id", "month").orderBy(load.desc(), "minute")
+    own_peak = F.when(F.row_number().over(highest_first) == 1, load)
+    month = Window.partitionBy("area_code", "month")
+    by_minute = (
+        loads.withColumn("own_peak", own_peak)
+        .join(meters.select("meter_id", "area_code"), "meter_id")
+        .groupBy("area_code", "month", "minute")
+        .agg(F.sum("load").alias("load"), F.count(F.lit(1)).alias("n_meters"), F.sum("own_peak").alias("own_peaks"))
+        .withColumns({"peak_kw": F.max("load").over(month), "own_peaks_kw": F.sum("own_peaks").over(month)})
+    )
+    return (
+        by_minute.filter(load >= F.col("peak_kw") - SAME_LOAD_KW)
+        .groupBy("area_code", "month", "peak_kw", "own_peaks_kw")
+        .agg(F.min("minute").alias("peak_at"), F.min_by("n_meters", "minute").alias("peak_meters"))
+        .select("area_code", "month", "peak_kw", "peak_at", "peak_meters", "own_peaks_kw")
+    )
+
+
+def submetering_shares(current: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per hour of day, each sub-meter circuit's share of the active energy.
+
+    Only readings of registered meters with active power and all three
+    sub-meter values count.  A share is a quotient of sums, NULL where no
+    energy was used, and may exceed 1 where meters disagree.
+    """
+    circuits = ["sub_metering_1", "sub_metering_2", "sub_metering_3"]
+    energy_wh = F.sum(F.col("global_active_power") * 1000 * F.col("interval_s") / 3600)
+    return (
+        current.dropna(subset=["global_active_power", *circuits])
+        .join(meters.select("meter_id", "interval_s"), "meter_id")
+        .groupBy(time_of_day("ts", "hour").alias("time_of_day"))
+        .agg(*[F.try_divide(F.sum(c), energy_wh).alias(f"share_{i}") for i, c in enumerate(circuits, 1)])
+    )

@@ -30,6 +30,16 @@ def delivery_delays_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.delivery_delays(tables.read_meter_files(spark, tables_dir))
 
 
+def area_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's minute of highest load per month, beside its meters' own peaks."""
+    return supply.area_peak_load(current(spark, tables_dir), tables.read_meters(spark, tables_dir))
+
+
+def submetering_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the active energy that each sub-meter circuit draws, per hour of day."""
+    return supply.submetering_shares(current(spark, tables_dir), tables.read_meters(spark, tables_dir))
+
+
 _CUR = f"({_q.CURRENT}) c"
 VOLTAGE_EXCURSIONS_BY_DAY_SQL = (
     "SELECT c.meter_id, CAST(c.ts AS DATE) AS date, m.nominal_voltage, count(*) AS n_readings, "
@@ -73,3 +83,23 @@ METER_GAPS_BY_DAY_SQL = (
     "coalesce(n, 0) AS received_readings, coalesce(gap, 1440) AS longest_gap_minutes "
     "FROM calendar LEFT JOIN counts USING (meter_id, date) LEFT JOIN longest USING (meter_id, date) LEFT JOIN meters USING (meter_id)"
 )
+AREA_PEAK_LOAD_SQL = (
+    "WITH loads AS (SELECT meter_id, date_trunc('minute', ts) AS minute, avg(global_active_power) AS load "
+    f"FROM {_CUR} WHERE global_active_power IS NOT NULL GROUP BY 1, 2), "
+    "placed AS (SELECT area_code, meter_id, minute, CAST(date_trunc('month', minute) AS DATE) AS month, load "
+    "FROM loads JOIN meters USING (meter_id)), "
+    "own AS (SELECT area_code, month, sum(peak) AS own_peaks_kw FROM "
+    "(SELECT area_code, month, meter_id, max(load) AS peak FROM placed GROUP BY 1, 2, 3) GROUP BY 1, 2), "
+    "minutes AS (SELECT area_code, month, minute, sum(load) AS load, count(*) AS n FROM placed GROUP BY 1, 2, 3), "
+    "peaks AS (SELECT area_code, month, max(load) AS peak_kw FROM minutes GROUP BY 1, 2) "
+    "SELECT p.area_code, p.month, p.peak_kw, min(m.minute) AS peak_at, arg_min(m.n, m.minute) AS peak_meters, o.own_peaks_kw "
+    "FROM peaks p JOIN minutes m ON m.area_code IS NOT DISTINCT FROM p.area_code AND m.month = p.month "
+    "AND m.load >= p.peak_kw - 0.000001 "
+    "JOIN own o ON o.area_code IS NOT DISTINCT FROM p.area_code AND o.month = p.month GROUP BY 1, 2, 3, 6"
+)
+SUBMETERING_SHARE_BY_HOUR_SQL = (
+    "WITH r AS (SELECT strftime(ts, '%H:00:00') AS time_of_day, sub_metering_1 AS a, sub_metering_2 AS b, sub_metering_3 AS c, "
+    f"global_active_power * 1000 * interval_s / 3600 AS wh FROM {_CUR} JOIN meters USING (meter_id)) "
+    "SELECT time_of_day, sum(a) / nullif(sum(wh), 0) AS share_1, sum(b) / nullif(sum(wh), 0) AS share_2, "
+    "sum(c) / nullif(sum(wh), 0) AS share_3 FROM r WHERE a + b + c + wh IS NOT NULL GROUP BY 1"
+)

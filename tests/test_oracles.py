@@ -80,6 +80,8 @@ SUPPLY_CASES = [
     (Su.voltage_excursions_by_day, Su.VOLTAGE_EXCURSIONS_BY_DAY_SQL),
     (Su.daily_energy_per_meter, Su.DAILY_ENERGY_PER_METER_SQL),
     (Su.meter_gaps_by_day, Su.METER_GAPS_BY_DAY_SQL),
+    (Su.area_peak_load, Su.AREA_PEAK_LOAD_SQL),
+    (Su.submetering_share_by_hour, Su.SUBMETERING_SHARE_BY_HOUR_SQL),
     (Su.delivery_delays_by_meter, Su.DELIVERY_DELAYS_BY_METER_SQL),
 ]
 

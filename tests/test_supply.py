@@ -67,3 +67,21 @@ def test_meter_gaps_equal_a_count_of_minutes(spark):
                 longest = max(longest, run)
             wanted.add((m, (D + n * day).date(), 86400 // 7 if m == 7 else None, len(here), longest))
     assert len(got) == 6 and set(map(tuple, got)) == wanted
+
+
+def test_area_peaks_add_loads_of_one_minute(spark):
+    def at(minute, second=0):
+        return D + dt.timedelta(minutes=minute, seconds=second)
+
+    rows = [
+        (7, at(0, 10), 2.0, None), (7, at(0, 50), 4.0, None),  # one minute: 3 kW on average
+        (8, at(0), 1.0, None), (7, at(5), 4.0, None), (7, at(6), 1.0, None), (8, at(6), 3.0, None),
+        (9, at(7), 5.0, None), (10, at(0), 99.0, None), (8, at(8), None, None),  # no area, not registered, no load
+        (7, at(60 * 24 * 31), 0.0, None),
+    ]
+    meters = [(m, f"EM-00-{m:06}", area, 1, 230.0, "flat", 60, dt.date(2019, 1, 1)) for m, area in ((7, "N"), (8, "N"), (9, None))]
+    got = supply.area_peak_load(_current(spark, rows), spark.createDataFrame(meters, S.METERS)).collect()
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert set(map(tuple, got)) == {
+        ("N", january, 4.0, at(0), 2, 7.0), (None, january, 5.0, at(7), 1, 5.0), ("N", february, 0.0, at(60 * 24 * 31), 1, 0.0),
+    }
