@@ -62,12 +62,12 @@ def complete_model_columns(
     """``select_model_columns`` restricted to complete rows.
 
     Completeness is tested on the text (one regular expression per
-    column) before the cast, so each value is cast once.
+    column) before the cast, so each value is tested once and cast once.
     """
     usable = F.lit(True)
     for c in (*features, label):
         usable = usable & lenient_is_usable(c)
-    return select_model_columns(df.filter(usable), features, label, keys)
+    return df.filter(usable).select(*keys, *[F.col(c).try_cast("double").alias(c) for c in (*features, label)])
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = S.MODEL_COLUMNS) -> DataFrame:

@@ -7,6 +7,12 @@ in one ``PipelineModel`` whose stages write different prediction
 columns, so one pass yields every model's prediction beside the actual
 value, without joins and without a Python worker.
 
+Trees see a feature only through its bins, and with squared loss a bin
+combination (a cell) only through its number of rows and their mean label.
+So the tree models are fitted on weighted cells instead of single rows: two
+passes over the rows give the cells, and the many passes that growing trees
+takes are over those alone (see :func:`cells`).
+
 Fitted models are saved per run under ``<root>/runs/<run_id>/``.  A run
 is published only by writing its completion marker after all three
 models (and its metrics) are saved; loaders take the latest completed
@@ -16,12 +22,13 @@ run, so a stopped or failed training run never replaces a good one.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -129,14 +136,71 @@ MODEL_CLASSES = {
 }
 
 
+#: Parts of a cell that a forest's bootstrap draws one by one.
+BOOTSTRAP_PARTS = 64
+#: Rows from which bins are chosen; MLlib's trees choose theirs from 10,000.
+BIN_SAMPLE = 100_000
+
+
+def bin_values(features: DataFrame, bins: int) -> list[list[float]]:
+    """At most ``bins`` values of each column, ascending, that stand for its bins.
+
+    A column with few values keeps them all; otherwise each value stands for
+    about the same number of rows.
+    """
+    rows = features.sample(min(1.0, BIN_SAMPLE / max(1, features.count())), GBT_SEED)
+    few = rows.select([F.collect_set(c).alias(c) for c in features.columns]).first()
+    shares = rows.approxQuantile(features.columns, [(i + 0.5) / bins for i in range(bins)], 0.0)
+    chosen = [found if len(found) <= bins else share for found, share in zip(few, shares, strict=True)]
+    return [sorted({v for v in values if math.isfinite(v)}) or [0.0] for values in chosen]
+
+
+def cells(train: DataFrame, label: str = S.LABEL, bins: int = 32, parts: int = 1) -> DataFrame:
+    """Assembled rows by cell: ``features``, the mean label and ``weight``, the number of rows.
+
+    Each feature takes the nearest of the values that stand for its bins.
+    Trees split halfway between neighbouring values, which is where bins
+    end, so a tree grown on cells treats every row as it treated the row's
+    cell.  With ``parts``, the rows of a cell are dealt at random into so many.
+    """
+    x = [f"x{i}" for i in range(len(train.first()["features"]))]
+    rows = train.select(vector_to_array("features").alias("x"), label).select(
+        *[F.col("x")[i].alias(c) for i, c in enumerate(x)], label
+    )
+    values = bin_values(rows.select(x), bins)
+    # A bin includes its upper end, a bucket does not.
+    ends = [[math.nextafter((a + b) / 2, math.inf) for a, b in zip(v, v[1:])] for v in values]
+    bucket = Bucketizer(
+        splitsArray=[[-math.inf, *e, math.inf] if e else [-math.inf, 0.0, math.inf] for e in ends],
+        inputCols=x,
+        outputCols=[f"{c}_bin" for c in x],
+    )
+    part = F.floor(F.rand(RANDOM_FOREST_SEED) * parts) if parts > 1 else F.lit(0)
+    features = [
+        F.array(*map(F.lit, v))[F.least(F.col(f"{c}_bin").cast("int"), F.lit(len(v) - 1))] for c, v in zip(x, values)
+    ]
+    return (
+        bucket.transform(rows)
+        .withColumn("part", part)
+        .groupBy(*bucket.getOutputCols(), "part")
+        .agg(F.avg(label).alias(label), F.count("*").cast("double").alias("weight"))
+        .select(array_to_vector(F.array(*features)).alias("features"), label, "weight")
+    )
+
+
 def fit_model(train: DataFrame, name: str, label: str = S.LABEL, **params) -> Transformer:
     """Fit one of the three models on assembled rows (``features``, label).
 
     Its prediction column is the model's published name, e.g.
-    ``predicted_voltage_lr``.
+    ``predicted_voltage_lr``.  Tree models are fitted on :func:`cells`; a
+    forest's bootstrap draws parts of cells, each a random share of its rows.
     """
     est = ESTIMATORS[name](label=label, prediction=S.PREDICTION_COLUMNS[name], **params)
-    return est.fit(train)
+    if name == "LinearRegression":
+        return est.fit(train)
+    parts = BOOTSTRAP_PARTS if name == "RandomForestRegressor" else 1
+    # The cells are few, so each pass over them takes few tasks.
+    return est.setWeightCol("weight").fit(cells(train, label, est.getMaxBins(), parts).coalesce(8 if parts > 1 else 1))
 
 
 def score(df: DataFrame, model: Transformer, features: Sequence[str] = S.FEATURES) -> DataFrame:

@@ -276,24 +276,19 @@ def per_meter_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tree_fit(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    rows = _rows(spark, tables_dir)
-    train = (
-        models.assemble_features(_train(rows))
-        .select("features", S.LABEL)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Both sets come from one scan: the compact model rows are kept for the fit.
+    rows = _rows(spark, tables_dir).select("split", *S.MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        train = models.assemble_features(_train(rows)).select("features", S.LABEL)
         model = models.fit_model(train, name)
         mean_label = train.agg(F.avg(S.LABEL)).first()[0]
+        scored = models.score(_test(rows), model).agg(
+            metrics.rmse(S.LABEL, S.PREDICTION_COLUMNS[name]).alias("holdout_rmse"),
+            F.sqrt(F.avg(F.pow(F.col(S.LABEL) - F.lit(mean_label), 2))).alias("baseline_rmse"),
+        )
+        return model, spark.createDataFrame(scored.collect(), scored.schema)  # one row
     finally:
-        train.unpersist()
-    pred = S.PREDICTION_COLUMNS[name]
-    scored = models.score(_test(rows), model)
-    out = scored.agg(
-        metrics.rmse(S.LABEL, pred).alias("holdout_rmse"),
-        F.sqrt(F.avg(F.pow(F.col(S.LABEL) - F.lit(mean_label), 2))).alias("baseline_rmse"),
-    )
-    return model, out
+        rows.unpersist()
 
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

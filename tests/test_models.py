@@ -106,3 +106,32 @@ def test_ols_by_group(spark):
         r = got[m]
         assert np.allclose(
             [r.intercept, r.coef_active_power, r.coef_reactive_power, r.coef_intensity], beta, rtol=1e-6, atol=1e-8)
+
+
+def test_trees_on_cells_equal_trees_on_rows(spark):
+    # Features with few values: their bins are the values, however the rows are grouped.
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, [12, 9, 5], (4000, 3)).astype(float)
+    y = 230 + x @ [1.0, -0.5, 2.0] + (x[:, 0] > 6) * x[:, 1] + rng.normal(0, 1, len(x))
+    rows = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], ", ".join(f"{c} double" for c in S.MODEL_COLUMNS))
+    train = models.assemble_features(rows).select("features", S.LABEL).persist()
+    cells = models.cells(train)
+    assert cells.count() == len(np.unique(x, axis=0))
+    assert cells.agg(F.sum("weight")).first()[0] == len(x)
+    by_rows = models.gbt(prediction="by_rows").fit(train)
+    both = by_rows.transform(models.fit_model(train, "GBTRegressor").transform(train))
+    assert both.agg(F.max(F.abs(F.col("by_rows") - F.col("predicted_voltage_gbt")))).first()[0] < 1e-9
+
+
+def test_cells_are_bounded_and_end_where_trees_split(spark):
+    rows = spark.range(50_000).select(*[(F.rand(i) * 10 ** i).alias(c) for i, c in enumerate(S.FEATURES)], F.rand(9).alias(S.LABEL))
+    rows = rows.unionByName(rows.limit(1).withColumn(S.FEATURES[0], F.lit(float("inf"))))
+    train = models.assemble_features(rows).select("features", S.LABEL).persist()
+    cells = models.cells(train, bins=8).persist()
+    assert 400 < cells.count() <= 8**3
+    assert cells.agg(F.sum("weight")).first()[0] == 50_001
+    values = sorted({r["features"][0] for r in cells.collect()})
+    assert len(values) == 8 and max(values) < 1
+    middle = (values[3] + values[4]) / 2
+    below = rows.filter(F.col(S.FEATURES[0]) <= middle).count()
+    assert sum(r["weight"] for r in cells.collect() if r["features"][0] <= middle) == below
