@@ -47,8 +47,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences of at most 2048 ids with the documents' pieces in them."""
-    return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    """Token sequences of at most 2048 ids, each of one language, with the documents' pieces in them."""
+    return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), apart_by="lang")
 
 
 STAGES = [

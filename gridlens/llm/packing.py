@@ -6,7 +6,9 @@ is left is cut into pieces of at most ``piece_tokens``.  Pieces are packed
 a block at a time (about ``block_windows`` windows) by Karmarkar-Karp
 multiway differencing: partial partitions whose imbalances oppose each
 other are merged until one partition into near-equal windows is left.  If
-a window then exceeds the capacity, the block gets one window more.
+a window then exceeds the capacity, the block gets one window more.  Documents may
+be kept apart by a column, such as their language; then no sequence mixes
+its values, and each value has blocks of its own.
 
 Defined cases: a null text counts as empty; every document ends with the
 end token, so an empty one has one token.  Repeated rows and null ids are
@@ -18,6 +20,7 @@ from __future__ import annotations
 import heapq
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -148,29 +151,33 @@ def pack_documents(
     capacity: int = CAPACITY,
     piece_tokens: int = PIECE_TOKENS,
     block_windows: int = BLOCK_WINDOWS,
+    apart_by: str | None = None,
 ) -> DataFrame:
     """One row per sequence: sequence_id, ids (at most ``capacity``) and pieces.
 
+    With ``apart_by``, a text column of few values, a sequence has documents
+    of one value only, and that value in a column of the same name.
+
     pieces is an array of (id, start, length, offset, doc_tokens, ids_crc32):
     which tokens of which document stand where in the sequence.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col(apart_by) if apart_by else F.lit(None)).cast("string").alias("kind"))
     id_type = rows.schema["id"].dataType.simpleString()
     target = block_windows * (capacity - min(BLOCK_SLACK, capacity // 8))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = held_by_worker(WordEncoder, tokenizer_json.value), np.array([END_TOKEN], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 33
-        ready: list[list[tuple]] = []  # pieces of each finished sequence
-        block: list[tuple] = []
-        filled = 0
+        ready: list[tuple[str | None, list[tuple]]] = []  # kind and pieces of each finished sequence
+        blocks: dict[str | None, list[tuple]] = defaultdict(list)
+        filled: dict[str | None, int] = defaultdict(int)
 
         def finished() -> pa.RecordBatch:
             nonlocal next_id
             ids, pieces = [], []
-            for window in ready:
+            for _, window in ready:
                 at, placed = 0, []
                 for doc, start, raw, doc_tokens in window:
                     n = len(raw) // 4
@@ -185,40 +192,41 @@ def pack_documents(
                     pa.array(range(next_id, next_id + len(ready)), pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32())),
                     pa.array(pieces, pa.list_(pa.struct([("id", doc_type), *_PIECE_FIELDS]))),
+                    pa.array([kind for kind, _ in ready], pa.string()),
                 ],
-                ["sequence_id", "ids", "pieces"],
+                ["sequence_id", "ids", "pieces", "kind"],
             )
             next_id += len(ready)
             ready.clear()
             return batch
 
-        def close_block() -> None:
-            nonlocal filled
-            ready.extend([block[i] for i in w] for w in packed_windows([len(p[2]) // 4 for p in block], capacity))
-            block.clear()
-            filled = 0
+        def close_block(kind: str | None) -> None:
+            block = blocks.pop(kind)
+            ready.extend((kind, [block[i] for i in w]) for w in packed_windows([len(p[2]) // 4 for p in block], capacity))
+            filled[kind] = 0
 
         doc_type = pa.null()
         for batch in batches:
             doc_type = batch.schema.field(0).type
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc, text, kind in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 raw = encoder.encode(text.as_py()) + end
                 n, start = len(raw) // 4, 0
                 while n - start >= capacity:
-                    ready.append([(doc, start, raw[4 * start : 4 * (start + capacity)], n)])
+                    ready.append((kind, [(doc, start, raw[4 * start : 4 * (start + capacity)], n)]))
                     start += capacity
                 while start < n:
-                    length = min(n - start, piece_tokens, target - filled)
-                    block.append((doc, start, raw[4 * start : 4 * (start + length)], n))
-                    start, filled = start + length, filled + length
-                    if filled == target:
-                        close_block()
+                    length = min(n - start, piece_tokens, target - filled[kind])
+                    blocks[kind].append((doc, start, raw[4 * start : 4 * (start + length)], n))
+                    start, filled[kind] = start + length, filled[kind] + length
+                    if filled[kind] == target:
+                        close_block(kind)
                 if len(ready) >= 1024:
                     yield finished()
-        if block:
-            close_block()
+        for kind in list(blocks):
+            close_block(kind)
         if ready:
             yield finished()
 
     piece = f"struct<id:{id_type},start:bigint,length:bigint,offset:bigint,doc_tokens:bigint,ids_crc32:bigint>"
-    return rows.mapInArrow(pack, f"sequence_id bigint, ids array<int>, pieces array<{piece}>")
+    packed = rows.mapInArrow(pack, f"sequence_id bigint, ids array<int>, pieces array<{piece}>, kind string")
+    return packed.withColumnRenamed("kind", apart_by) if apart_by else packed.drop("kind")
