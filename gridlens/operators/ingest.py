@@ -102,8 +102,9 @@ def classify_lines(raw: DataFrame) -> DataFrame:
         "time_text",
         rejection_reason().alias("reason"),
     )
+    # Only the texts that are kept are shuffled.
     texts = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("date_text", "time_text")]
-    return distinct_lines(lines).select(*S.READINGS.fieldNames(), *texts, "reason", outcome.alias("outcome"))
+    return distinct_lines(lines.select(*S.READINGS.fieldNames(), *texts, "reason")).withColumn("outcome", outcome)
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
