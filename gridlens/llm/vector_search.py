@@ -176,13 +176,15 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     shard_count = F.element_at(F.create_map(*[F.lit(x) for pair in shards.items() for x in pair]), F.col("length"))
     indexed = distinct.withColumn("shard", F.pmod(F.xxhash64(F.element_at("ids", 1)), shard_count))
-    queries = (
+    # Blocks are made first and then copied to every shard, so each query is grouped once.
+    blocks = (
         rows.filter("asks")
         .distinct()
         .withColumn("length", F.size("vector"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), (shard_count - 1).cast("long"))))
         .withColumn("block", F.pmod(F.hash("id"), F.lit(max(1, -(-sum(counts.values()) // (50 * QUERY_BLOCK))))))
-        .select("length", "shard", "block", "id", "vector")
+        .groupBy("length", "block")
+        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), (shard_count - 1).cast("long"))))
     )
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -200,7 +202,6 @@ def nearest_neighbours(
             build, "length int, shard long, starts array<long>, points binary, edges binary, ids array<array<long>>"
         )
     )
-    blocks = queries.groupBy("length", "shard", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -211,7 +212,8 @@ def nearest_neighbours(
                 met, _ = beam_search(_unit(points), edges, row.starts, _unit(asked), beam)
                 yield _best(asked, [q["id"] for q in row.queries], points, row.ids, met, k)
 
-    found = graphs.join(blocks, ["length", "shard"]).mapInPandas(search, "query_id long, id long, score double")
+    # Both sides grow with the table, which Spark cannot tell from their few rows: neither may be broadcast.
+    found = graphs.join(blocks.hint("merge"), ["length", "shard"]).mapInPandas(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -56,3 +56,11 @@ def test_vectors_of_one_direction_tie(spark):
     table = _table(spark, [[float(i % 40 + 1), 0.0] for i in range(60)] + [[0.0, 1.0]])
     got = nearest_neighbours(table, F.col("vec_id").isin(2, 59)).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.id) for r in got] == [(2, i) for i in (0, 1, 3, 4, 5)] + [(59, i) for i in range(5)]
+
+
+def test_queries_are_never_broadcast(spark):
+    vectors = np.random.default_rng(1).normal(size=(120, 8)).tolist()
+    found = nearest_neighbours(_table(spark, vectors), F.col("vec_id") % 50 == 0, shard_vectors=50)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.count() == 15
