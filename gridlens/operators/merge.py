@@ -3,9 +3,9 @@
 Resends, corrections and late files deliver the same reading more than
 once.  The current reading is the one from the latest-received file;
 ties go to the larger file id, then the larger line number.  The choice
-is a ``max`` over a struct ordered by those fields, a declarative
-aggregate that Spark combines map-side before its single shuffle on
-(meter_id, ts), so repeated deliveries shrink before they move.  Because
+is a ``max`` over a struct ordered by those fields, taken after a single
+shuffle on (meter_id, ts), so a task's memory depends on its share of the
+readings and not on how much it scans.  Because
 ``max`` is associative, commutative and idempotent, merging batches in
 any order, or the same batch twice, gives the same table.
 """
@@ -28,7 +28,9 @@ _WINNER_ORDER = ("received_at", "file_id", "line_no")
 
 def _latest(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     winner = F.max(F.struct(*_WINNER_ORDER, *S.MEASURES)).alias("w")
-    return df.groupBy(*by, *S.READING_KEYS).agg(winner).select(
+    # Shuffled first: few deliveries repeat a reading, and combining them earlier would sort all that a task scans.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *by, *S.READING_KEYS).groupBy(*by, *S.READING_KEYS).agg(winner).select(
         *by,
         "meter_id",
         "ts",

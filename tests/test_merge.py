@@ -102,6 +102,12 @@ def test_conflicting_readings(spark):
     assert (one.n_rows, one.n_versions, one.n_files) == (2, 2, 2)
 
 
+def test_readings_are_shuffled_before_they_are_merged(spark):
+    plan = _current(spark)._jdf.queryExecution().executedPlan().toString()
+    # The plan lists later steps first.
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(meter_id")
+
+
 def test_identical_repeats_are_not_conflicts(spark):
     readings = ingest.ingest_readings(raw(spark, LINES[:2] + LINES[3:4]))
     assert quality.conflicting_readings(readings).count() == 0
