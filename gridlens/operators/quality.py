@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
 from gridlens.functions.parsing import reading_time
+from gridlens.operators.clean import distinct_lines
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Readings delivered more than once with different values.
 
-    ``readings`` has one row per distinct line (parsed, valid ``ts``).  A
+    ``readings`` are parsed lines with a valid ``ts``; copies of a line count once.  A
     (meter_id, ts) conflicts when its rows hold at least two different
     measure tuples, NULL counting as equal only to NULL.
 
-    Only aggregates are used, so a reading delivered in very many files
-    never lands whole in one task: one GROUPING SETS aggregate counts the
-    rows per (reading, version) and per (reading, file), combining
-    repeated deliveries map-side; a second partial aggregate per reading
-    then counts its versions and files.
+    All rows are shuffled once, by reading, and only conflicting ones go on
+    to be counted.  Those are few, and their counts are partial aggregates:
+    one GROUPING SETS aggregate counts the rows per (reading, version) and
+    per (reading, file), a second one each reading's versions and files.
     """
-    keyed = readings.select(
+    reading = Window.partitionBy(*S.READING_KEYS)
+    differs = F.lit(False)
+    for m in S.MEASURES:
+        present = F.count(m).over(reading)
+        some_missing = (present > 0) & (present < F.count(F.lit(1)).over(reading))
+        differs = differs | some_missing | F.coalesce(F.min(m).over(reading) < F.max(m).over(reading), F.lit(False))
+    conflicting = readings.withColumn("differs", differs).filter("differs")
+    keyed = distinct_lines(conflicting).select(
         "meter_id", "ts", F.struct(*S.MEASURES).alias("tup"), "file_id", "voltage"
     )
     parts = keyed.groupingSets(

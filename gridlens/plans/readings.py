@@ -114,8 +114,8 @@ def readings_by_day_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meter readings delivered with differing values."""
-    readings = ingest.ingest_readings(tables.read_raw_readings(spark, tables_dir))
-    return quality.conflicting_readings(readings)
+    parsed = ingest.parse_lines(tables.read_raw_readings(spark, tables_dir)).filter(F.col("ts").isNotNull())
+    return quality.conflicting_readings(parsed)
 
 
 def file_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,23 @@ def test_conflicting_readings(spark):
     assert (one.n_rows, one.n_versions, one.n_files) == (2, 2, 2)
 
 
+def test_copies_of_a_conflicting_line_count_once(spark):
+    parsed = ingest.parse_lines(raw(spark, LINES)).filter(F.col("ts").isNotNull())
+    once = sorted(quality.conflicting_readings(parsed).collect())
+    assert sorted(quality.conflicting_readings(parsed.unionByName(parsed)).collect()) == once
+    assert sum(r.n_rows for r in once) == 5
+
+
+def test_a_missing_value_differs_from_a_number_only(spark):
+    columns = ", ".join(f"{m} double" for m in S.MEASURES)
+    values = [(1, 1, 240.0), (1, 2, None), (2, 1, None), (2, 2, None)]
+    rows = [(meter, file, 2, *[None] * 2, voltage, *[None] * 4) for meter, file, voltage in values]
+    table = spark.createDataFrame(rows, f"meter_id long, file_id long, line_no int, {columns}")
+    readings = table.withColumn("ts", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    (found,) = quality.conflicting_readings(readings).collect()
+    assert (found.meter_id, found.n_rows, found.n_versions, found.min_voltage) == (1, 2, 2, 240.0)
+
+
 def test_readings_are_shuffled_before_they_are_merged(spark):
     plan = _current(spark)._jdf.queryExecution().executedPlan().toString()
     # The plan lists later steps first.
