@@ -148,9 +148,12 @@ def bin_values(features: DataFrame, bins: int) -> list[list[float]]:
     A column with few values keeps them all; otherwise each value stands for
     about the same number of rows.
     """
-    rows = features.sample(min(1.0, BIN_SAMPLE / max(1, features.count())), GBT_SEED)
-    few = rows.select([F.collect_set(c).alias(c) for c in features.columns]).first()
-    shares = rows.approxQuantile(features.columns, [(i + 0.5) / bins for i in range(bins)], 0.0)
+    rows = features.sample(min(1.0, BIN_SAMPLE / max(1, features.count())), GBT_SEED).persist()
+    try:
+        few = rows.select([F.collect_set(c).alias(c) for c in features.columns]).first()
+        shares = rows.approxQuantile(features.columns, [(i + 0.5) / bins for i in range(bins)], 0.0)
+    finally:
+        rows.unpersist()
     chosen = [found if len(found) <= bins else share for found, share in zip(few, shares, strict=True)]
     return [sorted({v for v in values if math.isfinite(v)}) or [0.0] for values in chosen]
 
@@ -188,6 +191,16 @@ def cells(train: DataFrame, label: str = S.LABEL, bins: int = 32, parts: int = 1
     )
 
 
+def merged_cells(parts: DataFrame, label: str = S.LABEL) -> DataFrame:
+    """The whole cells of those that :func:`cells` has dealt into parts."""
+    weight = F.sum("weight")
+    return (
+        parts.groupBy(vector_to_array("features").alias("x"))
+        .agg((F.sum(F.col(label) * F.col("weight")) / weight).alias(label), weight.alias("weight"))
+        .select(array_to_vector("x").alias("features"), label, "weight")
+    )
+
+
 def fit_model(train: DataFrame, name: str, label: str = S.LABEL, **params) -> Transformer:
     """Fit one of the three models on assembled rows (``features``, label).
 
@@ -195,12 +208,44 @@ def fit_model(train: DataFrame, name: str, label: str = S.LABEL, **params) -> Tr
     ``predicted_voltage_lr``.  Tree models are fitted on :func:`cells`; a
     forest's bootstrap draws parts of cells, each a random share of its rows.
     """
-    est = ESTIMATORS[name](label=label, prediction=S.PREDICTION_COLUMNS[name], **params)
+    est = _estimator(name, label, **params)
     if name == "LinearRegression":
         return est.fit(train)
-    parts = BOOTSTRAP_PARTS if name == "RandomForestRegressor" else 1
-    # The cells are few, so each pass over them takes few tasks.
-    return est.setWeightCol("weight").fit(cells(train, label, est.getMaxBins(), parts).coalesce(8 if parts > 1 else 1))
+    parts = cells(train, label, est.getMaxBins(), BOOTSTRAP_PARTS if name == "RandomForestRegressor" else 1)
+    return _fit_on_cells(est, parts)
+
+
+def fit_models(train: DataFrame, names: Sequence[str] = S.MODEL_NAMES, label: str = S.LABEL) -> dict[str, Transformer]:
+    """Fit several models on the same assembled rows, as :func:`fit_model` does each.
+
+    The tree models share their cells, so the rows are grouped once for both.
+    """
+    fitted = {name: fit_model(train, name, label) for name in names if name == "LinearRegression"}
+    trees = {name: _estimator(name, label) for name in names if name not in fitted}
+    if trees:
+        bins = next(iter(trees.values())).getMaxBins()
+        parts = cells(train, label, bins, BOOTSTRAP_PARTS).persist()
+        try:
+            whole = merged_cells(parts, label)
+            # The forest comes last, as fitting it releases the parts.
+            for name in sorted(trees, key="RandomForestRegressor".__eq__):
+                fitted[name] = _fit_on_cells(trees[name], parts if name == "RandomForestRegressor" else whole)
+        finally:
+            parts.unpersist()
+    return {name: fitted[name] for name in names}
+
+
+def _estimator(name: str, label: str, **params):
+    return ESTIMATORS[name](label=label, prediction=S.PREDICTION_COLUMNS[name], **params)
+
+
+def _fit_on_cells(est, grouped: DataFrame) -> Transformer:
+    grouped = grouped.persist()  # a fit reads its rows more than once
+    try:
+        # The cells are few, so each pass over them takes few tasks.
+        return est.setWeightCol("weight").fit(grouped.coalesce(8 if isinstance(est, RandomForestRegressor) else 1))
+    finally:
+        grouped.unpersist()
 
 
 def score(df: DataFrame, model: Transformer, features: Sequence[str] = S.FEATURES) -> DataFrame:

@@ -56,7 +56,7 @@ def backtest(readings: DataFrame, percent: int = TRAINING_PERCENT) -> DataFrame:
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
-        fitted = {name: models.fit_model(train, name) for name in S.MODEL_NAMES}
+        fitted = models.fit_models(train)
     finally:
         train.unpersist()
     scored = models.score_all(tested, fitted).groupBy(F.trunc("date", "month").alias("month"))

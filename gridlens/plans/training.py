@@ -91,7 +91,7 @@ def train_job(
         n_train = train.count()
         if n_train == 0:
             raise tables.EmptyInputError("the input has no complete training rows")
-        fitted = {name: models.fit_model(train, name) for name in S.MODEL_NAMES}
+        fitted = models.fit_models(train)
         store = models.ModelStore(spark, model_root)
         run = store.new_run()
         for name, model in fitted.items():

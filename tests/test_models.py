@@ -135,3 +135,19 @@ def test_cells_are_bounded_and_end_where_trees_split(spark):
     middle = (values[3] + values[4]) / 2
     below = rows.filter(F.col(S.FEATURES[0]) <= middle).count()
     assert sum(r["weight"] for r in cells.collect() if r["features"][0] <= middle) == below
+
+
+def test_models_fitted_together_share_their_cells(spark):
+    rows = spark.range(5_000).select(*[F.floor(F.rand(i) * 9).cast("double").alias(c) for i, c in enumerate(S.FEATURES)])
+    rows = rows.withColumn(S.LABEL, 230 + F.col(S.FEATURES[0]) - 2 * F.col(S.FEATURES[1]) + F.rand(9)).persist()
+    train = models.assemble_features(rows).select("features", S.LABEL)
+
+    def listed(cells):
+        return sorted((*r["features"], r["weight"], round(r[S.LABEL], 6)) for r in cells.collect())
+
+    assert listed(models.merged_cells(models.cells(train, parts=8))) == listed(models.cells(train))
+    fitted = models.fit_models(train)
+    assert list(fitted) == list(S.MODEL_NAMES)
+    alone = models.fit_model(train, "GBTRegressor").transform(train).withColumnRenamed("predicted_voltage_gbt", "alone")
+    both = fitted["GBTRegressor"].transform(alone)
+    assert both.agg(F.max(F.abs(F.col("alone") - F.col("predicted_voltage_gbt")))).first()[0] < 1e-6
