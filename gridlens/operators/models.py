@@ -11,7 +11,9 @@ Trees see a feature only through its bins, and with squared loss a bin
 combination (a cell) only through its number of rows and their mean label.
 So the tree models are fitted on weighted cells instead of single rows: two
 passes over the rows give the cells, and the many passes that growing trees
-takes are over those alone (see :func:`cells`).
+takes are over those alone (see :func:`cells`).  Least squares depend on the
+rows only through their means and covariances, so the linear model is fitted
+on a few weighted rows that share these (see :func:`moment_rows`).
 
 Fitted models are saved per run under ``<root>/runs/<run_id>/``.  A run
 is published only by writing its completion marker after all three
@@ -26,9 +28,11 @@ import math
 import uuid
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -136,12 +140,60 @@ MODEL_CLASSES = {
 }
 
 
+#: Features whose correlation matrix is closer to singular count as dependent.
+MAX_CONDITION = 1e8
 #: Parts of a cell that a forest's bootstrap draws one by one.
 BOOTSTRAP_PARTS = 64
 #: Rows from which bins are chosen; MLlib's trees choose theirs from 10,000.
 BIN_SAMPLE = 100_000
 
 
+def feature_columns(train: DataFrame, label: str = S.LABEL) -> DataFrame:
+    """Assembled rows as plain columns: ``x0``, ``x1`` and so on, then the label.
+
+    Columns that were assembled and are still there are taken as they are,
+    which is much faster than unpacking a vector for every row.
+    """
+    attributes = train.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    names = [a.get("name") for a in sorted(attributes.get("numeric", []), key=lambda a: a["idx"])]
+    if names and set(names) <= set(train.columns):
+        return train.select(*[F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(names)], label)
+    size = len(names) or len(train.first()["features"])
+    rows = train.select(vector_to_array("features").alias("x"), label)
+    return rows.select(*[F.col("x")[i].alias(f"x{i}") for i in range(size)], label)
+
+
+def moment_rows(train: DataFrame, label: str = S.LABEL) -> DataFrame | None:
+    """A few weighted rows with the count, means and covariances of all assembled rows.
+
+    Least squares on them give the coefficients of all rows.  None where the
+    features depend on each other, a column is constant or a value is infinite:
+    there rounding would decide the result.
+    """
+    rows = feature_columns(train, label)
+    columns, k = rows.columns, len(rows.columns)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    covariances = [F.covar_pop(columns[i], columns[j]) for i, j in pairs]
+    n, *found = rows.agg(F.count("*"), *[F.avg(c) for c in columns], *covariances).first()
+    if n == 0 or not np.isfinite(np.array(found, dtype=float)).all():
+        return None
+    means, covariance = np.array(found[:k]), np.zeros((k, k))
+    for (i, j), value in zip(pairs, found[k:], strict=True):
+        covariance[i, j] = covariance[j, i] = value
+    spread = np.sqrt(np.diag(covariance))
+    if not spread.all():
+        return None
+    correlation = covariance / np.outer(spread, spread)
+    if np.linalg.cond(correlation[:-1, :-1]) > MAX_CONDITION:
+        return None
+    # Two rows on each main axis, at equal distances from the mean.
+    sizes, axes = np.linalg.eigh(correlation)
+    steps = (axes * np.sqrt(k * np.maximum(sizes, 0))).T * spread
+    points = np.concatenate([means + steps, means - steps])
+    table = [(Vectors.dense(p[:-1]), float(p[-1]), n / len(points)) for p in points]
+    return train.sparkSession.createDataFrame(table, ["features", label, "weight"]).coalesce(1)
+
+
 def bin_values(features: DataFrame, bins: int) -> list[list[float]]:
     """At most ``bins`` values of each column, ascending, that stand for its bins.
 
@@ -166,10 +218,8 @@ def cells(train: DataFrame, label: str = S.LABEL, bins: int = 32, parts: int = 1
     end, so a tree grown on cells treats every row as it treated the row's
     cell.  With ``parts``, the rows of a cell are dealt at random into so many.
     """
-    x = [f"x{i}" for i in range(len(train.first()["features"]))]
-    rows = train.select(vector_to_array("features").alias("x"), label).select(
-        *[F.col("x")[i].alias(c) for i, c in enumerate(x)], label
-    )
+    rows = feature_columns(train, label)
+    x = rows.columns[:-1]
     values = bin_values(rows.select(x), bins)
     # A bin includes its upper end, a bucket does not.
     ends = [[math.nextafter((a + b) / 2, math.inf) for a, b in zip(v, v[1:])] for v in values]
@@ -205,12 +255,14 @@ def fit_model(train: DataFrame, name: str, label: str = S.LABEL, **params) -> Tr
     """Fit one of the three models on assembled rows (``features``, label).
 
     Its prediction column is the model's published name, e.g.
-    ``predicted_voltage_lr``.  Tree models are fitted on :func:`cells`; a
+    ``predicted_voltage_lr``.  The linear model is fitted on
+    :func:`moment_rows` where there are any.  Tree models are fitted on :func:`cells`; a
     forest's bootstrap draws parts of cells, each a random share of its rows.
     """
     est = _estimator(name, label, **params)
     if name == "LinearRegression":
-        return est.fit(train)
+        few = moment_rows(train, label)
+        return est.fit(train) if few is None else est.setWeightCol("weight").fit(few)
     parts = cells(train, label, est.getMaxBins(), BOOTSTRAP_PARTS if name == "RandomForestRegressor" else 1)
     return _fit_on_cells(est, parts)
 

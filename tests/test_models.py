@@ -151,3 +151,20 @@ def test_models_fitted_together_share_their_cells(spark):
     alone = models.fit_model(train, "GBTRegressor").transform(train).withColumnRenamed("predicted_voltage_gbt", "alone")
     both = fitted["GBTRegressor"].transform(alone)
     assert both.agg(F.max(F.abs(F.col("alone") - F.col("predicted_voltage_gbt")))).first()[0] < 1e-6
+
+
+def test_linear_model_on_moments_equals_that_on_rows(spark):
+    rows = spark.range(5_000).select(*[(F.rand(i) * 3 ** i).alias(c) for i, c in enumerate(S.FEATURES)])
+    rows = rows.withColumn(S.LABEL, 240 + 3 * F.col(S.FEATURES[0]) - F.col(S.FEATURES[2]) / 2 + F.rand(9)).persist()
+    train = models.assemble_features(rows)
+    few = models.moment_rows(train)
+    assert few.count() == 8 and abs(few.agg(F.sum("weight")).first()[0] - 5_000) < 1e-6
+    by_rows, fitted = models.linear_regression().fit(train), models.fit_model(train, "LinearRegression")
+    assert np.allclose(fitted.coefficients.toArray(), by_rows.coefficients.toArray(), rtol=1e-8, atol=1e-9)
+    assert abs(fitted.intercept - by_rows.intercept) < 1e-8
+    # The columns are still there, so no vector is unpacked row by row.
+    assert "UDF" not in models.feature_columns(train)._jdf.queryExecution().optimizedPlan().toString()
+    unpacked = models.feature_columns(train.select("features", S.LABEL))
+    assert unpacked.exceptAll(models.feature_columns(train)).isEmpty()
+    dependent = models.assemble_features(rows.withColumn(S.FEATURES[1], 2 * F.col(S.FEATURES[0])))
+    assert models.moment_rows(dependent) is None
