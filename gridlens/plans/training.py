@@ -83,23 +83,34 @@ def train_job(
     metrics text file ``<model_root>/model_results.txt`` is overwritten
     last.  Fails when the input is missing or has no complete rows.
     """
-    raw = tables.job_input(spark, readings)
-    # Both sets come from one scan: the compact model rows are kept for the run.
-    rows = model_rows(raw, seed, partitions).select("split", *S.MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept_rows(tables.job_input(spark, readings), seed, partitions)
     try:
-        train = models.assemble_features(_train(rows)).select("features", S.LABEL)
-        n_train = train.count()
-        if n_train == 0:
-            raise tables.EmptyInputError("the input has no complete training rows")
-        fitted = models.fit_models(train)
-        store = models.ModelStore(spark, model_root)
-        run = store.new_run()
-        for name, model in fitted.items():
-            store.save_model(run, name, model)
-        scored = models.score_all(_test(rows), fitted)
-        result = metrics.compare_models(scored, S.LABEL, S.PREDICTION_COLUMNS).collect()
+        return train_on(rows, model_root)
     finally:
         rows.unpersist()
+
+
+def kept_rows(raw: DataFrame, seed: int = SEED, partitions: int | None = None) -> DataFrame:
+    """The split and model columns of :func:`model_rows`, persisted: one scan
+    serves both sets and everything that is done with them."""
+    rows = model_rows(raw, seed, partitions).select("split", *S.MODEL_COLUMNS)
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def train_on(rows: DataFrame, model_root: str) -> TrainingResult:
+    """The training job on rows that :func:`kept_rows` has read."""
+    spark = rows.sparkSession
+    train = models.assemble_features(_train(rows))
+    n_train = train.count()
+    if n_train == 0:
+        raise tables.EmptyInputError("the input has no complete training rows")
+    fitted = models.fit_models(train)
+    store = models.ModelStore(spark, model_root)
+    run = store.new_run()
+    for name, model in fitted.items():
+        store.save_model(run, name, model)
+    scored = models.score_all(_test(rows), fitted)
+    result = metrics.compare_models(scored, S.LABEL, S.PREDICTION_COLUMNS).collect()
     by_name = {r["model"]: r for r in result}
     table = [
         (
@@ -129,13 +140,18 @@ def _model_root(spark: SparkSession, tables_dir: str) -> str:
     return stable_dir(spark, f"models-{tag}")
 
 
-def latest_run(spark: SparkSession, tables_dir: str) -> tuple[models.ModelStore, str]:
+def latest_run(
+    spark: SparkSession, tables_dir: str, rows: DataFrame | None = None
+) -> tuple[models.ModelStore, str]:
     """The latest completed training run over these tables in this
-    session's model folder; a training run is made first if none exists."""
+    session's model folder; a training run is made first if none exists,
+    on ``rows`` where the caller has them from :func:`kept_rows`."""
     root = _model_root(spark, tables_dir)
     store = models.ModelStore(spark, root)
     run = store.latest()
-    if run is None:
+    if run is None and rows is not None:
+        run = train_on(rows, root).run
+    elif run is None:
         run = train_job(spark, tables.table_path(tables_dir, "meter_readings"), root).run
     return store, run
 
@@ -279,7 +295,7 @@ def _tree_fit(spark: SparkSession, tables_dir: str, name: str) -> tuple:
     # Both sets come from one scan: the compact model rows are kept for the fit.
     rows = _rows(spark, tables_dir).select("split", *S.MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = models.assemble_features(_train(rows)).select("features", S.LABEL)
+        train = models.assemble_features(_train(rows))
         model = models.fit_model(train, name)
         mean_label = train.agg(F.avg(S.LABEL)).first()[0]
         scored = models.score(_test(rows), model).agg(
@@ -315,9 +331,14 @@ def gbt_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout metrics of the latest completed run's three models."""
-    store, run = latest_run(spark, tables_dir)
-    scored = models.score_all(_test(_rows(spark, tables_dir)), store.load(run))
-    return metrics.compare_models(scored, S.LABEL, S.PREDICTION_COLUMNS)
+    rows = kept_rows(tables.read_raw_readings(spark, tables_dir))
+    try:
+        store, run = latest_run(spark, tables_dir, rows)
+        scored = models.score_all(_test(rows), store.load(run))
+        compared = metrics.compare_models(scored, S.LABEL, S.PREDICTION_COLUMNS)
+        return spark.createDataFrame(compared.collect(), compared.schema)  # one row per model
+    finally:
+        rows.unpersist()
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:

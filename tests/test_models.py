@@ -168,3 +168,11 @@ def test_linear_model_on_moments_equals_that_on_rows(spark):
     assert unpacked.exceptAll(models.feature_columns(train)).isEmpty()
     dependent = models.assemble_features(rows.withColumn(S.FEATURES[1], 2 * F.col(S.FEATURES[0])))
     assert models.moment_rows(dependent) is None
+
+
+def test_comparing_models_reads_the_readings_once(spark, small_dir, monkeypatch):
+    reads, model_rows = [], training.model_rows
+    monkeypatch.setattr(training, "model_rows", lambda *a: reads.append(a) or model_rows(*a))
+    compared = training.model_comparison(spark, f"{small_dir}/.")  # a path of its own has no models yet
+    assert [r["model"] for r in compared.collect()] == list(S.MODEL_NAMES)
+    assert len(reads) == 1
