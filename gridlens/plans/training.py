@@ -345,16 +345,24 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the three models under a new run, load them back and
     compare both versions' holdout predictions."""
     root = work_dir(spark, "models")
-    result = train_job(spark, tables.table_path(tables_dir, "meter_readings"), root)
-    loaded = models.ModelStore(spark, root).load(result.run)
+    rows = kept_rows(tables.job_input(spark, tables.table_path(tables_dir, "meter_readings")))
+    try:
+        result = train_on(rows, root)
+        compared = _reload_differences(_test(rows), result.models, models.ModelStore(spark, root).load(result.run))
+        return spark.createDataFrame(compared.collect(), compared.schema)  # one row per model
+    finally:
+        rows.unpersist()
+
+
+def _reload_differences(rows: DataFrame, fitted: dict, loaded: dict) -> DataFrame:
     # Both versions score in one projection: the loaded models write to
     # their own columns, so no join is needed to compare them.
     renamed = [
         loaded[n].copy({loaded[n].predictionCol: f"{S.PREDICTION_COLUMNS[n]}_loaded"})
         for n in S.MODEL_NAMES
     ]
-    stages = [models.feature_assembler()] + [result.models[n] for n in S.MODEL_NAMES] + renamed
-    both = PipelineModel(stages).transform(_test(_rows(spark, tables_dir)))
+    stages = [models.feature_assembler()] + [fitted[n] for n in S.MODEL_NAMES] + renamed
+    both = PipelineModel(stages).transform(rows)
     structs = [
         F.struct(
             F.lit(name).alias("model"),
