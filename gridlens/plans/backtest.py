@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +51,9 @@ def backtest(readings: DataFrame, percent: int = TRAINING_PERCENT) -> DataFrame:
     if cut is None or tested.isEmpty():
         doubles = ", ".join(f"{c} double" for c in measures)
         return spark.createDataFrame([], f"month date, n_train long, n_test long, {doubles}")
-    train = models.assemble_features(rows.filter(F.col("date") < F.lit(cut))).select("features", S.LABEL)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_train = train.count()
-        fitted = models.fit_models(train)
-    finally:
-        train.unpersist()
+    train = models.assemble_features(rows.filter(F.col("date") < F.lit(cut)))
+    n_train = train.count()
+    fitted = models.fit_models(train)
     scored = models.score_all(tested, fitted).groupBy(F.trunc("date", "month").alias("month"))
     return scored.agg(F.count("*").alias("n_test"), *[m.alias(c) for c, m in measures.items()]).select(
         "month", F.lit(n_train).cast("long").alias("n_train"), "n_test", *measures
