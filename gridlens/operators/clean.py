@@ -125,7 +125,8 @@ def first_lines(
     """
     width = 2 * n
     while True:
-        top = df.orderBy(*order_by).limit(width)
+        # Kept: the check and the result would each read the whole table.
+        top = df.orderBy(*order_by).limit(width).localCheckpoint()
         found = top.agg(F.count("*").alias("rows"), F.count_distinct(F.struct(*keys)).alias("lines")).first()
         if found["lines"] >= n or found["rows"] < width:
             return distinct_lines(top, keys).orderBy(*order_by).limit(n)

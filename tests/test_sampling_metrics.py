@@ -78,3 +78,15 @@ def test_compare_models_one_row_per_model(spark):
     got = {r.model: r for r in metrics.compare_models(df, "y", {"A": "a", "B": "b"}).collect()}
     assert math.isclose(got["A"].r2, -1.0) and got["A"].n == 3
     assert math.isclose(got["B"].r2, 0.0)
+
+
+def test_keyed_sample_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    lines = spark.range(1_000).select(F.udf(seen, "long")("id").alias("file_id"), F.lit(1).alias("line_no"))
+    assert sampling.keyed_sample(lines, 5).count() == 5
+    assert read.value == 1_000
