@@ -9,6 +9,7 @@ every reading keeps exactly one row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,8 +117,12 @@ def value_joined_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounded by its expected size of 500, so the joins stay small.
     """
     rows = clean.distinct_lines(_rows(spark, tables_dir)).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
-    # Kept, so that all three models see the same readings.
-    sample = sampling.bernoulli_sample(rows, 500, SEED).persist()
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # counted, then sampled
+    try:
+        # Kept, so that all three models see the same readings.
+        sample = sampling.bernoulli_sample(rows, 500, SEED).localCheckpoint()
+    finally:
+        rows.unpersist()
     scored = models.score_all(sample, _loaded(spark, tables_dir))
     frames = [
         scored.select(F.col(S.LABEL).alias("actual_voltage"), F.col(col))
