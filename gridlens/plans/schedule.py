@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,26 +24,29 @@ def merge_quarters(spark: SparkSession, raw: DataFrame, files: DataFrame, table:
     Quarters are merged oldest first, each by a run of its own that takes
     only the files received in it.  Quarters that the table's log has already
     are skipped, so repeating this, also after a stop part way, only does what
-    is missing.  The raw lines are read and parsed once, for all quarters.
+    is missing.  The raw lines are parsed, shuffled and written by day once,
+    for all quarters; a quarter's run then writes only days again that the
+    table has already.
 
     The log has one row per quarter with files: ``files`` received, readings
     ``added`` to the table, ``replaced`` (delivered again), ``changed`` (those
     replaced by other values), and the table's rows after the run.
     """
     received = files.withColumn("quarter", F.trunc(utc_date("received_at"), "quarter")).filter("quarter IS NOT NULL")
-    done = merge.current_table(spark, table).runs()
+    lasting = merge.current_table(spark, table)
+    done = lasting.runs()
     # One row per calendar quarter.
     counts = {str(r["quarter"]): r["count"] for r in received.groupBy("quarter").count().collect()}
     due = sorted(set(counts).difference(done))
     if due:
         lines = ingest.parse_lines(raw).filter(F.col("ts").isNotNull())
         new = received.filter(F.col("quarter").isin([dt.date.fromisoformat(q) for q in due]))
-        delivered, staged = merge.current_readings(lines, new, by=("quarter",)), work_dir(spark, "quarters")
-        delivered.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(staged)
-        by_quarter = spark.read.schema(delivered.schema).parquet(staged)
+        prefix = uuid.uuid4().hex
+        new = new.withColumn("version", F.concat(F.lit(f"{prefix}-"), F.col("quarter").cast("string")))
+        slices = merge.day_slices(raw, "date_text")
+        lasting.write_versions(merge.current_readings(lines, new, ("version",), slices))
         for quarter in due:
-            batch = by_quarter.filter(F.col("quarter") == dt.date.fromisoformat(quarter)).drop("quarter")
-            merge.upsert_by_day(spark, batch, table, run=quarter, facts={"files": counts[quarter]})
+            merge.merge_version(lasting, f"{prefix}-{quarter}", quarter, {"files": counts[quarter]})
     return merge_log(spark, table)
 
 

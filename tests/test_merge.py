@@ -125,6 +125,17 @@ def test_readings_are_shuffled_before_they_are_merged(spark):
     assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(meter_id")
 
 
+def test_readings_for_a_table_by_day_are_shuffled_by_day_only(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_SLICE", 2)
+    parsed = ingest.parse_lines(raw(spark, LINES)).filter(F.col("ts").isNotNull())
+    slices = merge.day_slices(merge.with_day(parsed))
+    assert slices == 4  # seven lines of one day
+    found = merge.current_readings(parsed, files_df(spark, FILES), slices=slices)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(date") == 1 and "Exchange hashpartitioning(meter_id" not in plan
+    assert sorted(found.drop("date").collect()) == sorted(_current(spark).collect())
+
+
 def test_identical_repeats_are_not_conflicts(spark):
     readings = ingest.ingest_readings(raw(spark, LINES[:2] + LINES[3:4]))
     assert quality.conflicting_readings(readings).count() == 0

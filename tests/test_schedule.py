@@ -63,6 +63,19 @@ def test_quarters_are_merged_once_and_logged(spark, scratch):
     assert sorted(map(tuple, again.collect())) == EXPECTED and table.folders() == versions and _rows(table) == first
 
 
+def test_only_days_that_the_table_has_are_written_again(spark, scratch, monkeypatch):
+    write, written = DayTable.write_version, []
+
+    def noted(self, *args, **options):
+        version, days = write(self, *args, **options)
+        written.append(days)
+        return version, days
+
+    monkeypatch.setattr(DayTable, "write_version", noted)
+    schedule.merge_quarters(spark, raw(spark, LINES), _files(spark), f"{scratch}/table")
+    assert written == [["2023-12-31"], ["2024-01-01"]]
+
+
 def test_a_stopped_run_leaves_the_table_and_is_done_again(spark, scratch, monkeypatch):
     path, commit, seen = f"{scratch}/table", DayTable.commit, []
 
