@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.operators import clean, models, sampling
-from gridlens.plans.training import SEED, complete_lines, latest_run
+from gridlens.plans.training import SEED, complete_lines, latest_run, sampled_lines
 from gridlens.session import work_dir
 from gridlens.sources import sinks, tables
 
@@ -33,9 +33,9 @@ PREDICTIONS_SCHEMA = T.StructType(
 PREDICTION_OUTPUT = [f.name for f in PREDICTIONS_SCHEMA.fields]
 
 
-def score_readings(rows: DataFrame, loaded: dict, n: int | None = 500, seed: int = SEED):
-    """Score ``n`` sampled lines, or every distinct line, with all models."""
-    rows = clean.distinct_lines(rows) if n is None else sampling.keyed_sample(rows, n, seed)
+def score_readings(raw: DataFrame, loaded: dict, n: int | None = 500, seed: int = SEED):
+    """Score ``n`` sampled complete lines, or every distinct one, with all models."""
+    rows = clean.distinct_lines(complete_lines(raw)) if n is None else sampled_lines(raw, n, seed)
     scored = models.score_all(rows, loaded)
     return models.prediction_columns(scored, keys=(*S.LINE_KEYS, "meter_id"))
 
@@ -57,7 +57,7 @@ def predict_job(
     raw = tables.job_input(spark, readings)
     store = models.ModelStore(spark, model_root)
     loaded = store.load(run)
-    out = score_readings(complete_lines(raw), loaded, n).select(*PREDICTION_OUTPUT)
+    out = score_readings(raw, loaded, n).select(*PREDICTION_OUTPUT)
     sinks.write_predictions(out, output, "csv")
     return sinks.read_csv(spark, output, PREDICTIONS_SCHEMA)
 
@@ -67,10 +67,6 @@ def _loaded(spark: SparkSession, tables_dir: str) -> dict:
     return store.load(run)
 
 
-def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return complete_lines(tables.read_raw_readings(spark, tables_dir))
-
-
 def voltage_prediction_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the prediction job on a keyed sample of 500 readings."""
     store, run = latest_run(spark, tables_dir)
@@ -94,14 +90,14 @@ def predictions_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 500-row keyed sample with all three models' predictions."""
-    out = score_readings(_rows(spark, tables_dir), _loaded(spark, tables_dir), 500)
+    out = score_readings(tables.read_raw_readings(spark, tables_dir), _loaded(spark, tables_dir), 500)
     return out.select(*PREDICTION_OUTPUT)
 
 
 def full_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct complete reading scored; written as a Parquet table
     and returned as read back."""
-    out = score_readings(_rows(spark, tables_dir), _loaded(spark, tables_dir), None)
+    out = score_readings(tables.read_raw_readings(spark, tables_dir), _loaded(spark, tables_dir), None)
     out = out.select(*S.LINE_KEYS, "meter_id", *PREDICTION_OUTPUT[2:])
     path = work_dir(spark, "full-scoring")
     sinks.write_predictions(out, path, "parquet")
@@ -116,7 +112,8 @@ def value_joined_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Joining on a value multiplies rows when voltages repeat; the sample is
     bounded by its expected size of 500, so the joins stay small.
     """
-    rows = clean.distinct_lines(_rows(spark, tables_dir)).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
+    lines = complete_lines(tables.read_raw_readings(spark, tables_dir))
+    rows = clean.distinct_lines(lines).select(*S.LINE_KEYS, *S.MODEL_COLUMNS)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # counted, then sampled
     try:
         # Kept, so that all three models see the same readings.

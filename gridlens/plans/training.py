@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import schema as S
+from gridlens.functions.hashing import key_hash
 from gridlens.operators import clean, metrics, models, regression, sampling
 from gridlens.plans import sql_text as _q
 from gridlens.session import stable_dir, work_dir
@@ -200,10 +201,26 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rows(spark, tables_dir).select(*S.LINE_KEYS, "u", "split")
 
 
+def sampled_lines(raw: DataFrame, n: int, seed: int = SEED) -> DataFrame:
+    """The keyed sample of ``n`` distinct complete lines, with ``u``.
+
+    Only lines of a low hash are tested for completeness and cast.  Where
+    they hold too few complete ones, the bound is raised, up to all lines.
+    """
+    share = 8 * n / max(1, raw.count())
+    while True:
+        # A line without a key has no hash and comes first.
+        low = F.coalesce(key_hash(seed, *S.LINE_KEYS), F.lit(0)) < int(share * 2**32)
+        sample = sampling.keyed_sample(complete_lines(raw.filter(low) if share < 1 else raw), n, seed)
+        if share >= 1 or sample.count() >= n:
+            return sample
+        share *= 16
+
+
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """The first n distinct complete lines by (u, file_id, line_no)."""
-    rows = complete_lines(tables.read_raw_readings(spark, tables_dir))
-    return sampling.keyed_sample(rows, n, SEED).select(*S.LINE_KEYS, "u", *S.MODEL_COLUMNS)
+    rows = sampled_lines(tables.read_raw_readings(spark, tables_dir), n)
+    return rows.select(*S.LINE_KEYS, "u", *S.MODEL_COLUMNS)
 
 
 def random_split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from gridlens.operators import metrics, sampling
+from gridlens.plans import training
+from tests.rows import raw
 
 
 def _keys(spark, n=2000):
@@ -90,3 +92,13 @@ def test_keyed_sample_reads_its_input_once(spark):
     lines = spark.range(1_000).select(F.udf(seen, "long")("id").alias("file_id"), F.lit(1).alias("line_no"))
     assert sampling.keyed_sample(lines, 5).count() == 5
     assert read.value == 1_000
+
+
+def test_a_sample_is_the_same_where_few_lines_of_low_hash_are_complete(spark):
+    # Made-up lines, of which one in a hundred is complete.
+    lines = [(i, 2, 7, "1/1/2024", "00:00:00", "1.0", "0.1", "240.0" if i % 100 == 0 else "?", "4.0") for i in range(3000)]
+    table = raw(spark, lines)
+    whole = sampling.keyed_sample(training.complete_lines(table), 10, training.SEED)
+    found = training.sampled_lines(table, 10)
+    assert sorted(found.collect()) == sorted(whole.collect()) and found.count() == 10
+    assert training.sampled_lines(table, 50).count() == 30 and training.sampled_lines(table.limit(0), 5).count() == 0
